@@ -138,23 +138,26 @@ def pair_amounts(edge_counts: DataFrame, amounts: DataFrame) -> DataFrame:
     return joined.groupBy("entity", "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
 
 
-def kept_edge_counts(edges: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """``(entity, member, m)`` restricted to entities meeting the threshold."""
+def kept_edge_counts(edges: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    """``(entity, member, m)`` restricted to entities meeting the threshold (a number or a scalar column)."""
     counts = edge_member_counts(edges)
-    if threshold <= 0:
+    if isinstance(threshold, int) and threshold <= 0:
         return counts
     kept = entities_kept(counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
     return semi_join_checked(counts, kept, ["entity"])
 
 
-def edge_outcomes(records: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Multiset of (kept category, amount) over customer-joined pairs as ``entity, amount, n_pairs``."""
-    return pair_amounts(kept_edge_counts(edge_list(records), threshold), member_amounts(records))
+def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
+    """Multiset of (kept category, amount) over customer-joined pairs as ``entity, amount, n_pairs``.
+
+    ``amount`` defaults to the parsed ``amount`` text column.
+    """
+    return pair_amounts(kept_edge_counts(edge_list(records), threshold), member_amounts(records, amount=amount))
 
 
-def cluster_outcomes(records: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
     """Per kept category: n, mean, exact median, min and max amount over customer-joined pairs."""
-    pairs = edge_outcomes(records, threshold).where(F.col("amount").isNotNull())
+    pairs = edge_outcomes(records, threshold, amount).where(F.col("amount").isNotNull())
     return group_stats(pairs, ["entity"], "amount", "n_pairs")
 
 
