@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.session import checkpoint_root
+from shopgraph.session import work_dir
 
 # A key set up to this many rows is shipped to every task; above it the join shuffles by key.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and keep it in the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute a derived table once, write it as Parquet in the shared checkpoint folder, read it back.
 
-    A reliable checkpoint survives executor loss and cuts the lineage, so the table is not recomputed
-    by each consumer.
+    The written table survives executor loss and cuts the lineage, so it is not recomputed by each
+    consumer; Parquet keeps it columnar and compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, f"materialized-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

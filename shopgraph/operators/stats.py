@@ -3,11 +3,12 @@ customer-joined pair tables they are computed from.
 
 Exact weighted median without holding a group in one task
 ---------------------------------------------------------
-Values are amounts in cents, shifted by 2**62 to be non-negative 63-bit integers. The median ranks of
-each group are found by radix selection over four 16-bit digits, high digit first. Each round sums
-weights per ``(group, target, digit)`` - at most 65,536 rows per group and target - finds the digit
-whose cumulative weight covers the target rank, and narrows the candidates to that digit. After four
-rounds the full value is known. Every round is an ordinary aggregate plus an equi-join, so the work
+Values are amounts in cents, shifted by the smallest value to be non-negative integers. The median
+ranks of each group are found by radix selection over 20-bit digits, high digit first: one round per
+20 bits of the value range, so one round covers spreads up to 10,485.75 currency units and two
+rounds up to eleven billion. Each round sums weights per ``(group, target, digit)`` - at most
+1,048,576 rows per group and target - finds the digit whose cumulative weight covers the target
+rank, and narrows the candidates to that digit. After the last round the full value is known. Every round is an ordinary aggregate plus an equi-join, so the work
 is spread over the cluster however large or skewed a group is.
 
 Customer-joined pairs
@@ -26,13 +27,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgraph.functions import AMOUNT_TYPE, parse_amount
-from shopgraph.operators.edges import DEFAULT_THRESHOLD, edge_list, entity_counts, entities_kept
-from shopgraph.operators.sizing import semi_join_checked
+from shopgraph.functions import AMOUNT_TYPE, non_blank, parse_amount
+from shopgraph.operators.edges import DEFAULT_THRESHOLD, entity_counts, entities_kept
+from shopgraph.operators.sizing import materialize
 
-_OFFSET = 1 << 62
-_DIGIT_BITS = 16
-_SHIFTS = (48, 32, 16, 0)
+_DIGIT_BITS = 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: list[tuple[Column, str]] = ()) -> DataFrame:
@@ -49,47 +48,68 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: li
     return joined
 
 
-def weighted_median(df: DataFrame, keys: list[str], value: str, weight: str, lower: bool = False) -> DataFrame:
+def _radix_shifts(spread: int) -> list[int]:
+    """Digit shifts, high first, covering values ``0..spread`` with ``_DIGIT_BITS``-bit digits."""
+    bits = max(int(spread).bit_length(), 1)
+    rounds = -(-bits // _DIGIT_BITS)
+    return [_DIGIT_BITS * r for r in range(rounds - 1, -1, -1)]
+
+
+def weighted_median(df: DataFrame, keys: list[str], value: str, weight: str, lower: bool = False,
+                    materialized: bool = False) -> DataFrame:
     """Exact median of ``value`` per group, each row counting ``weight`` times.
 
     Returns ``keys + [median]`` (double): the middle value, or the mean of the two middle values
     when the total weight is even; with ``lower`` the lower middle value, which always occurs in the
-    data. ``value`` must be non-null DECIMAL(18,2); ``weight`` positive.
+    data. ``value`` must be non-null DECIMAL(18,2); ``weight`` positive. Pass a compact, already
+    aggregated table: it is materialised once (unless ``materialized`` says it already is) and its
+    value range - one scalar - fixes how many radix rounds are needed.
     """
-    base = df.select(
-        *keys,
-        ((F.col(value) * F.lit(100)).cast("long") + F.lit(_OFFSET)).alias("_u"),
-        F.col(weight).cast("long").alias("_w"),
-    )
-    totals = base.groupBy(*keys).agg(F.sum("_w").alias("_total"))
-    # Target ranks (1-based): the lower and the upper middle; equal when the total is odd.
-    ranks = [F.struct(F.lit(1).alias("_t"), ((F.col("_total") + 1) / 2).cast("long").alias("_r"))]
+    cents = (F.col(value) * F.lit(100)).cast("long")
+    compact = df.select(*keys, cents.alias("_cents"), F.col(weight).cast("long").alias("_w"))
+    if not materialized:
+        compact = materialize(compact, "median-input")
+    low, high = compact.agg(F.min("_cents"), F.max("_cents")).first()
+    if low is None:
+        return compact.select(*keys, F.lit(None).cast("double").alias("median")).limit(0)
+    base = compact.select(*keys, (F.col("_cents") - F.lit(low)).alias("_u"), "_w")
+    shifts = _radix_shifts(high - low)
+
+    # Round one: weight per top digit; the group total comes from the same window, so no separate
+    # aggregate is needed. Target ranks (1-based) are the lower and the upper middle.
+    top = shifts[0]
+    hist = base.groupBy(*keys, F.shiftright("_u", top).alias("_d")).agg(F.sum("_w").alias("_cnt"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_total", F.sum("_cnt").over(group)).withColumn("_cum", F.sum("_cnt").over(running))
+    targets = [F.struct(F.lit(1).alias("_t"), F.shiftright(F.col("_total") + 1, 1).alias("_r"))]
     if not lower:
-        ranks.append(F.struct(F.lit(2).alias("_t"), ((F.col("_total") / 2).cast("long") + 1).alias("_r")))
-    targets = totals.select(
-        *keys,
-        F.explode(F.array(*ranks)).alias("_target"),
-    ).select(*keys, "_target._t", "_target._r", F.lit(0).cast("long").alias("_prefix"))
+        targets.append(F.struct(F.lit(2).alias("_t"), (F.shiftright(F.col("_total"), 1) + 1).alias("_r")))
+    hist = hist.select(*keys, "_d", "_cnt", "_cum", F.explode(F.array(*targets)).alias("_target"))
+    selected = _pick(hist.select(*keys, "_d", "_cnt", "_cum", "_target._t", F.col("_target._r").alias("_r")), keys)
 
-    selected = targets
-    for level, shift in enumerate(_SHIFTS):
-        high = F.shiftright("_u", shift + _DIGIT_BITS) if level else F.lit(0).cast("long")
-        candidates = null_safe_join(base.withColumn("_high", high), selected, keys, [(F.col("_high"), "_prefix")])
+    for shift in shifts[1:]:
+        high_bits = F.shiftright("_u", shift + _DIGIT_BITS)
+        candidates = null_safe_join(base.withColumn("_high", high_bits), selected, keys, [(F.col("_high"), "_prefix")])
         digit = F.shiftright("_u", shift).bitwiseAND(F.lit((1 << _DIGIT_BITS) - 1))
         sums = candidates.groupBy(*keys, "_t", "_r", "_prefix", digit.alias("_d")).agg(F.sum("_w").alias("_cnt"))
         running = Window.partitionBy(*keys, "_t").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
         scanned = sums.withColumn("_cum", F.sum("_cnt").over(running))
-        hit = (F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
-        selected = scanned.where(hit).select(
-            *keys,
-            "_t",
-            (F.col("_r") - (F.col("_cum") - F.col("_cnt"))).alias("_r"),
-            (F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_d"))).alias("_prefix"),
-        )
-    values = selected.select(*keys, ((F.col("_prefix") - F.lit(_OFFSET)).cast("decimal(20,0)") / F.lit(100)).alias("_v"))
+        selected = _pick(scanned, keys, prefix=True)
+    found = (F.col("_prefix") + F.lit(low)).cast("decimal(20,0)") / F.lit(100)
+    values = selected.select(*keys, found.alias("_v"))
     return values.groupBy(*keys).agg(F.avg(F.col("_v").cast("double")).alias("median"))
 
 
+def _pick(scanned: DataFrame, keys: list[str], prefix: bool = False) -> DataFrame:
+    """The digit whose cumulative weight covers each target rank, and the rank left inside it."""
+    hit = (F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
+    chosen = F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_d")) if prefix else F.col("_d")
+    return scanned.where(hit).select(
+        *keys, "_t", (F.col("_r") - (F.col("_cum") - F.col("_cnt"))).alias("_r"), chosen.alias("_prefix")
+    )
+
+
 def group_stats(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Count, mean, exact median, min and max of a DECIMAL(18,2) value per group (nulls ignored).
 
@@ -100,14 +120,14 @@ def group_stats(df: DataFrame, keys: list[str], value: str, weight: str | None =
     if weight is None:
         rows = rows.groupBy(*keys, value).agg(F.count("*").alias("_weight"))
         weight = "_weight"
-    compact = rows.select(*keys, value, F.col(weight).cast("long").alias("_weight"))
+    compact = materialize(rows.select(*keys, value, F.col(weight).cast("long").alias("_weight")), "group-stats")
     summary = compact.groupBy(*keys).agg(
         F.sum("_weight").alias("n"),
         F.sum(F.col(value) * F.col("_weight")).alias("_sum"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
     )
-    medians = weighted_median(compact, keys, value, "_weight")
+    medians = weighted_median(compact, keys, value, "_weight", materialized=True)
     joined = null_safe_join(summary, medians, keys)
     return joined.select(
         *keys,
@@ -119,17 +139,25 @@ def group_stats(df: DataFrame, keys: list[str], value: str, weight: str | None =
     )
 
 
-def member_amounts(rows: DataFrame, member: str = "customer_id", amount: Column | None = None) -> DataFrame:
-    """Rows per ``(member, amount)``: the amount multiset of every customer, null amounts included."""
+def purchase_counts(rows: DataFrame, member: str = "customer_id", amount: Column | None = None) -> DataFrame:
+    """Rows per ``(member, category, amount)``: one scan and one map-side combined aggregate from which
+    both the edge counts and the amount multisets are derived. Batch callers write it once
+    (``materialize``) so the raw rows are scanned once however many tables are derived."""
     amount = parse_amount("amount") if amount is None else amount
-    return rows.select(F.col(member).alias("member"), amount.cast(AMOUNT_TYPE).alias("amount")).groupBy(
-        "member", "amount"
-    ).agg(F.count("*").alias("k"))
+    return rows.groupBy(F.col(member).alias("member"), "category", amount.cast(AMOUNT_TYPE).alias("amount")).agg(
+        F.count("*").alias("c")
+    )
+
 
+def member_amounts(counts: DataFrame) -> DataFrame:
+    """Rows per ``(member, amount)``: every customer's amount multiset, null amounts included."""
+    return counts.where(non_blank("member")).groupBy("member", "amount").agg(F.sum("c").alias("k"))
 
-def edge_member_counts(edges: DataFrame) -> DataFrame:
-    """Edges per ``(entity, member)``."""
-    return edges.groupBy("entity", "member").agg(F.count("*").alias("m"))
+
+def edge_member_counts(counts: DataFrame) -> DataFrame:
+    """Edges per ``(entity, member)`` from purchase counts (both ends non-empty)."""
+    edges = counts.where(non_blank("category") & non_blank("member"))
+    return edges.groupBy(F.col("category").alias("entity"), "member").agg(F.sum("c").alias("m"))
 
 
 def pair_amounts(edge_counts: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -138,13 +166,18 @@ def pair_amounts(edge_counts: DataFrame, amounts: DataFrame) -> DataFrame:
     return joined.groupBy("entity", "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
 
 
-def kept_edge_counts(edges: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
-    """``(entity, member, m)`` restricted to entities meeting the threshold (a number or a scalar column)."""
-    counts = edge_member_counts(edges)
+def kept_pair_amounts(edge_counts: DataFrame, amounts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    """Pair multiset of the entities meeting the threshold.
+
+    The threshold is applied to the aggregated pair table rather than to the raw edges: both inputs are
+    already reduced, the kept set is computed from the same ``(entity, member)`` counts, and the
+    semi join runs on a table the size of (entities x distinct amounts), whatever strategy it gets.
+    """
+    pairs = pair_amounts(edge_counts, amounts)
     if isinstance(threshold, int) and threshold <= 0:
-        return counts
-    kept = entities_kept(counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
-    return semi_join_checked(counts, kept, ["entity"])
+        return pairs
+    kept = entities_kept(edge_counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
+    return pairs.join(kept, "entity", "left_semi")
 
 
 def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
@@ -152,7 +185,13 @@ def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOL
 
     ``amount`` defaults to the parsed ``amount`` text column.
     """
-    return pair_amounts(kept_edge_counts(edge_list(records), threshold), member_amounts(records, amount=amount))
+    counts = materialize(purchase_counts(records, amount=amount), "purchase-counts")
+    return outcome_pairs(counts, threshold)
+
+
+def outcome_pairs(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    """Kept pair multiset from ``(member, category, amount, c)`` purchase counts."""
+    return kept_pair_amounts(edge_member_counts(counts), member_amounts(counts), threshold)
 
 
 def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
@@ -161,15 +200,12 @@ def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRES
     return group_stats(pairs, ["entity"], "amount", "n_pairs")
 
 
-def outcomes_from_counts(edge_counts: DataFrame, amounts: DataFrame, threshold: int | None = DEFAULT_THRESHOLD) -> DataFrame:
-    """Cluster outcomes from pre-aggregated ``(entity, member, m)`` and ``(member, amount, k)`` tables.
+def outcomes_from_counts(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    """Cluster outcomes from ``(member, category, amount, c)`` purchase counts.
 
-    Used by the incremental job, whose state holds exactly these two tables.
+    Used by the incremental job, whose running state is exactly this table.
     """
-    if threshold and threshold > 0:
-        kept = entities_kept(edge_counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
-        edge_counts = semi_join_checked(edge_counts, kept, ["entity"])
-    pairs = pair_amounts(edge_counts, amounts).where(F.col("amount").isNotNull())
+    pairs = outcome_pairs(counts, threshold).where(F.col("amount").isNotNull())
     return group_stats(pairs, ["entity"], "amount", "n_pairs")
 
 

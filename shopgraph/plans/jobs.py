@@ -224,6 +224,6 @@ TOP_SPENDERS_CSV_EXPORT_SQL = (
 )
 FREQUENCY_REPORT_LINES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY n DESC, value DESC NULLS LAST) AS INTEGER) AS position, "
-    "lpad(CAST(n AS VARCHAR), greatest(7, length(CAST(n AS VARCHAR))), ' ') || ' ' || coalesce(value, '') AS line "
+    "lpad(CAST(n AS VARCHAR), CAST(greatest(7, length(CAST(n AS VARCHAR))) AS INTEGER), ' ') || ' ' || coalesce(value, '') AS line "
     "FROM (SELECT gender AS value, count(*) AS n FROM purchase_records GROUP BY gender)"
 )
