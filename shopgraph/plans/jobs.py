@@ -9,7 +9,11 @@ lost executor only recomputes from the written table.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
+from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +64,32 @@ def _write_text(df: DataFrame, line: Column, path: str, order_by: list[Column] |
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse raw export lines once; write the typed table and the quarantine table as Parquet."""
-    tokenized = export_lines.tokenize(lines)
+    """Parse raw export lines once; write the typed table and the quarantine table as Parquet.
+
+    The tokenised lines are kept (memory, then disk) while both tables are written, so each line is
+    parsed once; a lost cached block is simply recomputed from the lines.
+    """
+    tokenized = export_lines.tokenize(lines).persist(StorageLevel.MEMORY_AND_DISK)
     typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
-    export_lines.typed_rows(tokenized).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
-    export_lines.quarantined_lines(tokenized).write.mode("overwrite").parquet(quarantine_path)
+    try:
+        export_lines.typed_rows(tokenized).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
+        export_lines.quarantined_lines(tokenized).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        tokenized.unpersist()
     return typed_path, quarantine_path
 
 
+def run_concurrently(writes: list[Callable[[], None]], threads: int = 4) -> None:
+    """Submit independent output writes as concurrent Spark jobs.
+
+    Each write is its own Spark job; running several at once keeps the cluster busy while one job
+    waits on a small final stage. Any failure is raised after all writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
+
+
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the partner export lines into the typed purchase table; malformed lines are quarantined."""
     require_input(spark, table_path(base_dir, "purchase_lines"))
@@ -89,24 +111,27 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
         "top30_overall", "top30_clusters", "diff_top30", "viz_edges", "hub_spoke_layout", "cluster_outcomes",
     )}
     tsv = sinks.tsv_line
-    _write_text(all_edges, tsv("entity", "member"), paths["edges"], [F.col("entity"), F.col("member")])
-    _write_text(counts, tsv("entity", F.col("n").cast("string")), paths["entity_counts"], [F.col("entity")])
-    _write_text(edges.entities_kept(counts, threshold), tsv("entity"), paths["entities_kept"], [F.col("entity")])
-    _write_text(kept_edges, tsv("entity", "member"), paths["edges_thresholded"], [F.col("entity"), F.col("member")])
-    _write_text(sizes, tsv("entity", F.col("n").cast("string")), paths["cluster_sizes"], [F.col("n"), F.col("entity")])
-    _write_text(clusters.bar_series(sizes), tsv(F.col("position").cast("string"), "entity", F.col("n").cast("string")),
-                paths["bar_series"], [F.col("position")])
-    for name, top in (("top30_overall", overall), ("top30_clusters", in_clusters)):
-        _write_text(top, tsv("member", F.col("n").cast("string")), paths[name], [F.col("rank")])
     diff = ranking.symmetric_diff(in_clusters, overall, "member", ("clusters", "overall"))
-    _write_text(diff, tsv("member", "side"), paths["diff_top30"], [F.col("member")])
-    _write_text(extract, tsv("entity", "member"), paths["viz_edges"], [F.col("position")])
     layout = clusters.hub_spoke_layout(extract)
-    _write_text(layout, tsv(F.col("position").cast("string"), "entity", "node", "kind", F.col("x").cast("string"), F.col("y").cast("string")),
-                paths["hub_spoke_layout"], [F.col("position")])
-    outcomes = stats.cluster_outcomes(typed, threshold)
-    sinks.write_tsv(outcomes.withColumnsRenamed({"entity": "Category", "n": "Count", "mean": "Mean", "median": "Median", "min": "Min", "max": "Max"}),
-                    paths["cluster_outcomes"], header=True, order_by=[F.col("Category")])
+    layout_line = tsv(F.col("position").cast("string"), "entity", "node", "kind", F.col("x").cast("string"), F.col("y").cast("string"))
+    outcomes = stats.cluster_outcomes(typed, threshold).withColumnsRenamed(
+        {"entity": "Category", "n": "Count", "mean": "Mean", "median": "Median", "min": "Min", "max": "Max"}
+    )
+    run_concurrently([
+        partial(_write_text, all_edges, tsv("entity", "member"), paths["edges"], [F.col("entity"), F.col("member")]),
+        partial(_write_text, counts, tsv("entity", F.col("n").cast("string")), paths["entity_counts"], [F.col("entity")]),
+        partial(_write_text, edges.entities_kept(counts, threshold), tsv("entity"), paths["entities_kept"], [F.col("entity")]),
+        partial(_write_text, kept_edges, tsv("entity", "member"), paths["edges_thresholded"], [F.col("entity"), F.col("member")]),
+        partial(_write_text, sizes, tsv("entity", F.col("n").cast("string")), paths["cluster_sizes"], [F.col("n"), F.col("entity")]),
+        partial(_write_text, clusters.bar_series(sizes), tsv(F.col("position").cast("string"), "entity", F.col("n").cast("string")),
+                paths["bar_series"], [F.col("position")]),
+        partial(_write_text, overall, tsv("member", F.col("n").cast("string")), paths["top30_overall"], [F.col("rank")]),
+        partial(_write_text, in_clusters, tsv("member", F.col("n").cast("string")), paths["top30_clusters"], [F.col("rank")]),
+        partial(_write_text, diff, tsv("member", "side"), paths["diff_top30"], [F.col("member")]),
+        partial(_write_text, extract, tsv("entity", "member"), paths["viz_edges"], [F.col("position")]),
+        partial(_write_text, layout, layout_line, paths["hub_spoke_layout"], [F.col("position")]),
+        partial(sinks.write_tsv, outcomes, paths["cluster_outcomes"], header=True, order_by=[F.col("Category")]),
+    ])
     return paths
 
 
@@ -128,20 +153,21 @@ def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out
              "female_count", "non_electronics", "summary")
     paths = {name: f"{out_dir}/{name}" for name in names}
     records = typed.select(*FIELD_COLUMNS, "source_file", "line_no")
-    sinks.write_csv(ranking.sample_rows(records, 1000, 42), paths["sample"], header=True)
     report = F.format_string("%7d %s", F.col("n"), F.coalesce(F.col("value"), F.lit("")))
-    for column in ("gender", "region", "category"):
-        freq = profiling.frequency(records, column)
-        _write_text(freq, report, paths[f"freq_{column}"], profiling.frequency_order())
     spend = records.select("customer_id", parse_amount("amount").alias("amount"))
     top = ranking.top_rows(spend, "amount", "customer_id", 20)
-    _write_text(top, csv_line(F.col("customer_id"), F.col("amount")), paths["top_spenders"], [F.col("rank")])
-    sinks.write_csv(profiling.skinny_table(records), paths["skinny_table"], header=False)
-    female = profiling.count_matching_lines(lines, "female")
-    _write_text(female, F.col("n").cast("string"), paths["female_count"])
-    _write_text(profiling.exclude_lines(lines, "Electronics"), F.col("line"), paths["non_electronics"])
-    summary = profiling.summary_report(spark, records, top)
-    sinks.write_csv(summary, paths["summary"], header=True)
+    writes = [
+        partial(sinks.write_csv, ranking.sample_rows(records, 1000, 42), paths["sample"], header=True),
+        partial(_write_text, top, csv_line(F.col("customer_id"), F.col("amount")), paths["top_spenders"], [F.col("rank")]),
+        partial(sinks.write_csv, profiling.skinny_table(records), paths["skinny_table"], header=False),
+        partial(_write_text, profiling.count_matching_lines(lines, "female"), F.col("n").cast("string"), paths["female_count"]),
+        partial(_write_text, profiling.exclude_lines(lines, "Electronics"), F.col("line"), paths["non_electronics"]),
+        partial(sinks.write_csv, profiling.summary_report(spark, records, top), paths["summary"], header=True),
+    ]
+    for column in ("gender", "region", "category"):
+        freq = profiling.frequency(records, column)
+        writes.append(partial(_write_text, freq, report, paths[f"freq_{column}"], profiling.frequency_order()))
+    run_concurrently(writes)
     return paths
 
 
