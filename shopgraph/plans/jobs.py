@@ -23,6 +23,7 @@ from shopgraph.operators.edges import DEFAULT_THRESHOLD
 from shopgraph.session import work_dir
 from shopgraph.sources import export_lines, sinks
 from shopgraph.sources.edge_files import saved_edges
+from shopgraph.sources.files import read_text_lines
 from shopgraph.sources.tables import FIELD_COLUMNS, edge_lines, purchase_lines, purchase_records, table_path
 from shopgraph.functions import parse_amount
 
@@ -135,18 +136,28 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     return paths
 
 
-def cluster_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Cluster analysis of the partner exports: parse, write every table, report rows per output."""
-    source = table_path(base_dir, "purchase_lines")
-    require_input(spark, source)
-    out_dir = out_dir or work_dir(spark, "cluster-job")
-    typed_path, quarantine_path = ingest_exports(spark, purchase_lines(spark, base_dir), f"{out_dir}/parsed")
+def cluster_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Parse export lines once, write every table of the cluster analysis, report rows per output."""
+    typed_path, quarantine_path = ingest_exports(spark, lines, f"{out_dir}/parsed")
     paths = run_cluster_job(spark, spark.read.parquet(typed_path), out_dir, threshold)
     counts = [_line_count(spark, name, path, header=(name == "cluster_outcomes")) for name, path in paths.items()]
     counts.append(_parquet_count(spark, "quarantine", quarantine_path))
     return reduce(DataFrame.unionByName, counts)
 
 
+def cluster_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Cluster analysis of the partner exports table: parse, write every table, report rows per output."""
+    require_input(spark, table_path(base_dir, "purchase_lines"))
+    out_dir = out_dir or work_dir(spark, "cluster-job")
+    return cluster_job_from_lines(spark, purchase_lines(spark, base_dir), out_dir, threshold)
+
+
+def cluster_job_files(spark: SparkSession, csv_path: str, out_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Cluster analysis of CSV export files (a file or a folder of files)."""
+    require_input(spark, csv_path)
+    return cluster_job_from_lines(spark, read_text_lines(spark, csv_path), out_dir, threshold)
+
+
 def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the profile of a typed purchase table and its raw lines; returns output paths."""
     names = ("sample", "freq_gender", "freq_region", "freq_category", "top_spenders", "skinny_table",
@@ -171,12 +182,8 @@ def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out
     return paths
 
 
-def profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Profile of the partner exports: parse once, write every output, report rows per output."""
-    source = table_path(base_dir, "purchase_lines")
-    require_input(spark, source)
-    out_dir = out_dir or work_dir(spark, "profile-job")
-    lines = purchase_lines(spark, base_dir)
+def profile_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines once, write every profile output, report rows per output."""
     typed_path, quarantine_path = ingest_exports(spark, lines, f"{out_dir}/parsed")
     paths = run_profile_job(spark, spark.read.parquet(typed_path), lines, out_dir)
     with_header = {"sample", "summary"}
@@ -185,6 +192,19 @@ def profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
+def profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of the partner exports table: parse once, write every output, report rows per output."""
+    require_input(spark, table_path(base_dir, "purchase_lines"))
+    out_dir = out_dir or work_dir(spark, "profile-job")
+    return profile_job_from_lines(spark, purchase_lines(spark, base_dir), out_dir)
+
+
+def profile_job_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Profile of CSV export files (a file or a folder of files)."""
+    require_input(spark, csv_path)
+    return profile_job_from_lines(spark, read_text_lines(spark, csv_path), out_dir)
+
+
 def cluster_size_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster sizes from saved edge files: write them by size and a one-line size report."""
     out_dir = out_dir or work_dir(spark, "cluster-size-report")

@@ -104,3 +104,20 @@ def test_sorted_tsv_round_trip(spark, golden, scratch_dir):
     assert back == sorted(f"{r.entity}\t{r.member}" for r in all_edges.collect())
     scanned = files.read_edge_files(spark, out)
     assert sorted((r.entity, r.member) for r in scanned.collect()) == sorted((r.entity, r.member) for r in all_edges.collect())
+
+
+def test_jobs_over_csv_files(spark, data_root, scratch_dir):
+    from shopgraph.plans import jobs
+
+    # Rebuild export files from the raw-line table: one text file per export, lines in order.
+    lines = spark.read.parquet(f"{data_root}/sf0.001/purchase_lines.parquet")
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    for i, name in enumerate(sorted(r.source_file for r in lines.select("source_file").distinct().collect())[:3]):
+        rows = lines.where(F.col("source_file") == name).orderBy("line_no").collect()
+        with open(os.path.join(folder, f"export_{i}.csv"), "w", newline="") as fh:
+            fh.write("".join(r.line + "\n" for r in rows))
+    got = {r.output: r.n_rows for r in jobs.cluster_job_files(spark, folder, os.path.join(scratch_dir, "out"), 5).collect()}
+    assert got["edges"] > 0 and got["hub_spoke_layout"] == got["viz_edges"] + 1
+    profile = {r.output: r.n_rows for r in jobs.profile_job_files(spark, folder, os.path.join(scratch_dir, "p")).collect()}
+    assert profile["female_count"] == 1
