@@ -29,3 +29,35 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str], row_limit:
     if keys.count() <= row_limit:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
+
+
+# A key whose side of a join holds at least this many rows is joined separately (see skew_split_join).
+HOT_KEY_ROWS = 1_000_000
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, on: str, hot_rows: int = HOT_KEY_ROWS,
+                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``on`` that does not funnel a hot key into one task.
+
+    Keys holding ``hot_rows`` or more rows of ``big`` are found first (one small aggregate). Their
+    rows of ``small`` - few per key - are broadcast and joined to ``big`` without any shuffle of
+    ``big``; the remaining keys take an ordinary shuffled join. When the hot part of ``small`` is too
+    large to ship, the hot keys are instead salted: ``big`` rows are spread over ``salts`` buckets and
+    the matching ``small`` rows are copied into each bucket.
+    """
+    per_key = big.groupBy(on).agg(F.count("*").alias("_rows"))
+    hot = materialize(per_key.where(F.col("_rows") >= F.lit(hot_rows)).select(on), "hot-keys")
+    if hot.count() == 0:
+        return big.join(small, on)
+    cold_big = big.join(F.broadcast(hot), on, "left_anti")
+    cold_small = small.join(F.broadcast(hot), on, "left_anti")
+    hot_small = materialize(small.join(F.broadcast(hot), on, "left_semi"), "hot-rows")
+    hot_big = big.join(F.broadcast(hot), on, "left_semi")
+    if hot_small.count() <= row_limit:
+        hot_part = hot_big.join(F.broadcast(hot_small), on)
+    else:
+        salts = 64
+        salted_big = hot_big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+        salted_small = hot_small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hot_part = salted_big.join(salted_small, [on, "_salt"]).drop("_salt")
+    return cold_big.join(cold_small, on).unionByName(hot_part)

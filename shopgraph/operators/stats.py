@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopgraph.functions import AMOUNT_TYPE, non_blank, parse_amount
 from shopgraph.operators.edges import DEFAULT_THRESHOLD, entity_counts, entities_kept
-from shopgraph.operators.sizing import materialize
+from shopgraph.operators.sizing import HOT_KEY_ROWS, materialize, skew_split_join
 
 _DIGIT_BITS = 20
 
@@ -160,9 +160,14 @@ def edge_member_counts(counts: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("category").alias("entity"), "member").agg(F.sum("c").alias("m"))
 
 
-def pair_amounts(edge_counts: DataFrame, amounts: DataFrame) -> DataFrame:
-    """``(entity, amount, n_pairs)``: how many (edge, row) pairs of one customer carry each amount."""
-    joined = edge_counts.join(amounts, "member")
+def pair_amounts(edge_counts: DataFrame, amounts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(entity, amount, n_pairs)``: how many (edge, row) pairs of one customer carry each amount.
+
+    A customer with ``hot_rows`` or more distinct amounts (a shared walk-in account, say) is joined
+    on its own, with its few ``(entity, m)`` rows broadcast, so its amounts are never gathered in
+    one task.
+    """
+    joined = skew_split_join(amounts, edge_counts, "member", hot_rows)
     return joined.groupBy("entity", "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
 
 

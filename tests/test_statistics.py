@@ -80,3 +80,25 @@ def test_threshold_boundary_is_kept(spark):
     rows = [("1", "1", "A")] * 3 + [("2", "2", "B")] * 2
     got = {r.entity for r in stats.cluster_outcomes(_records(spark, rows), threshold=3).collect()}
     assert got == {"A"}
+
+
+def test_hot_customer_split_gives_the_same_pairs(spark, data_root):
+    from shopgraph.sources.tables import purchase_records
+
+    records = purchase_records(spark, f"{data_root}/sf0.001")
+    counts = stats.purchase_counts(records)
+    em, ma = stats.edge_member_counts(counts), stats.member_amounts(counts)
+    plain = sorted([tuple(r) for r in stats.pair_amounts(em, ma, hot_rows=10**12).collect()], key=repr)
+    split = sorted([tuple(r) for r in stats.pair_amounts(em, ma, hot_rows=20).collect()], key=repr)
+    assert plain == split
+
+
+def test_skew_split_join_salted_path(spark):
+    from shopgraph.operators.sizing import skew_split_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("cold", 2), ("x", 3)], "k string, v int")
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c")], "k string, w string")
+    expected = sorted(tuple(r) for r in big.join(small, "k").collect())
+    for row_limit in (0, 100):
+        got = sorted(tuple(r) for r in skew_split_join(big, small, "k", hot_rows=100, row_limit=row_limit).collect())
+        assert got == expected
