@@ -76,15 +76,22 @@ def symmetric_diff(left: DataFrame, right: DataFrame, key: str, labels: tuple[st
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement; same seed, same rows.
 
-    Each input row gets an independent exponential key and the ``n`` smallest keys win. Keys come from a
-    hash of the seed and the row's content, so the draw does not depend on partitioning. Identical rows
-    are first counted (a map-side combined aggregate), and for a row present ``c`` times the smallest
-    ``min(c, n)`` of its ``c`` keys are generated directly as exponential order statistics
-    (``key_j = sum_{i<=j} E_i / (c - i + 1)``), so a heavily repeated row never needs ``c`` rows of work.
+    Every input row gets an independent exponential key and the ``n`` smallest keys win. Keys come
+    from the seed and a 128-bit fingerprint of the row's content, so the draw does not depend on
+    partitioning. Identical rows are counted by fingerprint (only two longs per distinct row cross
+    the network, combined map-side), and for a row present ``c`` times the smallest ``min(c, n)`` of
+    its ``c`` keys are generated directly as exponential order statistics
+    (``key_j = sum_{i<=j} E_i / (c - i + 1)``), so a heavily repeated row never costs ``c`` rows of
+    work. A second pass fetches one representative of each drawn fingerprint - at most ``n`` of
+    them, so that key set is broadcast - and repeats it as often as it was drawn.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count("*").alias("_c"))
-    base = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    content = [F.col(c) for c in cols]
+    fingerprinted = df.withColumns(
+        {"_h1": F.xxhash64(F.lit(seed), F.lit("a"), *content), "_h2": F.xxhash64(F.lit(seed), F.lit("b"), *content)}
+    )
+    counted = fingerprinted.groupBy("_h1", "_h2").agg(F.count("*").alias("_c"))
+    base = F.xxhash64(F.col("_h1"), F.col("_h2"))
     draws = F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int"))
 
     def unit(i: Column) -> Column:
@@ -97,5 +104,9 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
         F.array().cast("array<double>"),
         lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)),
     )
-    exploded = counted.select(*cols, F.explode(keys).alias("_key"))
-    return exploded.orderBy("_key").limit(n).select(*cols)
+    drawn = counted.select("_h1", "_h2", F.explode(keys).alias("_key")).orderBy("_key").limit(n)
+    picks = drawn.groupBy("_h1", "_h2").agg(F.count("*").alias("_s"))
+    chosen = fingerprinted.join(F.broadcast(picks), ["_h1", "_h2"])
+    representative = chosen.groupBy("_h1", "_h2", "_s").agg(F.first(F.struct(*content)).alias("_row"))
+    repeated = representative.select(F.explode(F.array_repeat(F.col("_row"), F.col("_s").cast("int"))).alias("_row"))
+    return repeated.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
