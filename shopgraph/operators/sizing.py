@@ -36,15 +36,18 @@ HOT_KEY_ROWS = 1_000_000
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, on: str, hot_rows: int = HOT_KEY_ROWS,
-                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    row_limit: int = BROADCAST_ROW_LIMIT, big_rows_at_most: int | None = None) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``on`` that does not funnel a hot key into one task.
 
     Keys holding ``hot_rows`` or more rows of ``big`` are found first (one small aggregate). Their
     rows of ``small`` - few per key - are broadcast and joined to ``big`` without any shuffle of
     ``big``; the remaining keys take an ordinary shuffled join. When the hot part of ``small`` is too
     large to ship, the hot keys are instead salted: ``big`` rows are spread over ``salts`` buckets and
-    the matching ``small`` rows are copied into each bucket.
+    the matching ``small`` rows are copied into each bucket. A caller that knows ``big`` holds fewer
+    than ``hot_rows`` rows in all (``big_rows_at_most``) skips the search: no key can be hot.
     """
+    if big_rows_at_most is not None and big_rows_at_most < hot_rows:
+        return big.join(small, on)
     per_key = big.groupBy(on).agg(F.count("*").alias("_rows"))
     hot = materialize(per_key.where(F.col("_rows") >= F.lit(hot_rows)).select(on), "hot-keys")
     if hot.count() == 0:

@@ -160,25 +160,27 @@ def edge_member_counts(counts: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("category").alias("entity"), "member").agg(F.sum("c").alias("m"))
 
 
-def pair_amounts(edge_counts: DataFrame, amounts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def pair_amounts(edge_counts: DataFrame, amounts: DataFrame, hot_rows: int = HOT_KEY_ROWS,
+                 amounts_at_most: int | None = None) -> DataFrame:
     """``(entity, amount, n_pairs)``: how many (edge, row) pairs of one customer carry each amount.
 
     A customer with ``hot_rows`` or more distinct amounts (a shared walk-in account, say) is joined
     on its own, with its few ``(entity, m)`` rows broadcast, so its amounts are never gathered in
     one task.
     """
-    joined = skew_split_join(amounts, edge_counts, "member", hot_rows)
+    joined = skew_split_join(amounts, edge_counts, "member", hot_rows, big_rows_at_most=amounts_at_most)
     return joined.groupBy("entity", "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
 
 
-def kept_pair_amounts(edge_counts: DataFrame, amounts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+def kept_pair_amounts(edge_counts: DataFrame, amounts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD,
+                      amounts_at_most: int | None = None) -> DataFrame:
     """Pair multiset of the entities meeting the threshold.
 
     The threshold is applied to the aggregated pair table rather than to the raw edges: both inputs are
     already reduced, the kept set is computed from the same ``(entity, member)`` counts, and the
     semi join runs on a table the size of (entities x distinct amounts), whatever strategy it gets.
     """
-    pairs = pair_amounts(edge_counts, amounts)
+    pairs = pair_amounts(edge_counts, amounts, amounts_at_most=amounts_at_most)
     if isinstance(threshold, int) and threshold <= 0:
         return pairs
     kept = entities_kept(edge_counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
@@ -191,12 +193,13 @@ def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOL
     ``amount`` defaults to the parsed ``amount`` text column.
     """
     counts = materialize(purchase_counts(records, amount=amount), "purchase-counts")
-    return outcome_pairs(counts, threshold)
+    # The written table's row count comes from Parquet footers; it bounds the amounts per customer.
+    return outcome_pairs(counts, threshold, counts_at_most=counts.count())
 
 
-def outcome_pairs(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+def outcome_pairs(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, counts_at_most: int | None = None) -> DataFrame:
     """Kept pair multiset from ``(member, category, amount, c)`` purchase counts."""
-    return kept_pair_amounts(edge_member_counts(counts), member_amounts(counts), threshold)
+    return kept_pair_amounts(edge_member_counts(counts), member_amounts(counts), threshold, amounts_at_most=counts_at_most)
 
 
 def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
