@@ -155,11 +155,14 @@ def daily_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_counts(rows: DataFrame) -> DataFrame:
     """Edges per ``(UTC day of received_at, entity)``; works on a batch or a streaming DataFrame.
 
-    Late files count on the day they were received, so no row is ever dropped for lateness.
+    Late files count on the day they were received, so no row is ever dropped for lateness. The day
+    is taken from the instant itself (microseconds since the epoch), so it is the UTC day whatever
+    the session time zone.
     """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     return (
         rows.where(non_blank("category") & non_blank("customer_id"))
-        .groupBy(F.to_date("received_at").alias("day"), F.col("category").alias("entity"))
+        .groupBy(utc_day.alias("day"), F.col("category").alias("entity"))
         .agg(F.count("*").alias("n"))
     )
 
