@@ -25,10 +25,13 @@ def test_counts_and_outcomes_survive_restart(spark, scratch_dir):
     for wave in (first, second):
         spark.createDataFrame(wave, PURCHASE_RECORDS_SCHEMA).repartition(3).write.mode("append").parquet(landing)
         incremental.run_entity_counts(spark, landing, state, files_per_trigger=1)
+        incremental.run_daily_counts(spark, landing, state)
         incremental.run_cluster_outcomes(spark, landing, state, files_per_trigger=2, threshold=5)
     everything = spark.createDataFrame(first + second, PURCHASE_RECORDS_SCHEMA)
     expected_counts = {r.entity: r.n for r in graph.edges.entity_counts(graph.edges.edge_list(everything)).collect()}
     assert {r.entity: r.n for r in incremental.entity_counts_table(spark, state).collect()} == expected_counts
+    expected_daily = sorted(tuple(r) for r in graph.daily_counts(everything).collect())
+    assert sorted(tuple(r) for r in incremental.daily_counts_table(spark, state).collect()) == expected_daily
     expected = sorted(tuple(r) for r in stats.cluster_outcomes(everything, threshold=5).collect())
     got = sorted(tuple(r) for r in incremental.outcomes_table(spark, state).select("entity", "n", "mean", "median", "min", "max").collect())
     assert got == expected
