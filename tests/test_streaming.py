@@ -22,7 +22,9 @@ def _rows(start, n, hot_every=3):
 def test_counts_and_outcomes_survive_restart(spark, scratch_dir):
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     first, second = _rows(0, 60), _rows(60, 60) + _rows(0, 10)  # the last ten rows are a repeated delivery
-    for wave in (first, second):
+    for i, wave in enumerate((first, second)):
+        if i:
+            incremental.compact_state(spark, state)
         spark.createDataFrame(wave, PURCHASE_RECORDS_SCHEMA).repartition(3).write.mode("append").parquet(landing)
         incremental.run_entity_counts(spark, landing, state, files_per_trigger=1)
         incremental.run_daily_counts(spark, landing, state)
