@@ -118,7 +118,9 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     outcomes = stats.cluster_outcomes(typed, threshold).withColumnsRenamed(
         {"entity": "Category", "n": "Count", "mean": "Mean", "median": "Median", "min": "Min", "max": "Max"}
     )
+    # The longest chain (the pair statistics) is submitted first so the other outputs overlap it.
     run_concurrently([
+        partial(sinks.write_tsv, outcomes, paths["cluster_outcomes"], header=True, order_by=[F.col("Category")]),
         partial(_write_text, all_edges, tsv("entity", "member"), paths["edges"], [F.col("entity"), F.col("member")]),
         partial(_write_text, counts, tsv("entity", F.col("n").cast("string")), paths["entity_counts"], [F.col("entity")]),
         partial(_write_text, edges.entities_kept(counts, threshold), tsv("entity"), paths["entities_kept"], [F.col("entity")]),
@@ -131,7 +133,6 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
         partial(_write_text, diff, tsv("member", "side"), paths["diff_top30"], [F.col("member")]),
         partial(_write_text, extract, tsv("entity", "member"), paths["viz_edges"], [F.col("position")]),
         partial(_write_text, layout, layout_line, paths["hub_spoke_layout"], [F.col("position")]),
-        partial(sinks.write_tsv, outcomes, paths["cluster_outcomes"], header=True, order_by=[F.col("Category")]),
     ])
     return paths
 
