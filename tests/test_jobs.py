@@ -38,3 +38,63 @@ def test_missing_and_empty_input_are_rejected(spark, scratch_dir):
     open(os.path.join(empty, "purchase_lines.parquet"), "w").close()
     with pytest.raises(ValueError):
         jobs.profile_job(spark, empty)
+
+
+def _brute_force_parse(lines):
+    from decimal import Decimal
+    import re
+
+    from test_parsing import brute_force
+
+    parsed, bad = [], 0
+    for r in lines:
+        outcome = brute_force(r.line_no, r.line)
+        if outcome is None:
+            continue
+        if outcome[0] == "bad":
+            bad += 1
+        else:
+            f = outcome[1]
+            ok = f[8] is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", f[8])
+            parsed.append(f + [Decimal(f[8]) if ok else None])
+    return parsed, bad
+
+
+def test_job_row_counts_match_brute_force(spark, data_root, scratch_dir):
+    from collections import Counter
+
+    base = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{base}/purchase_lines.parquet").collect()
+    parsed, bad = _brute_force_parse(lines)
+    edges_ = [(f[9], f[0]) for f in parsed if f[9] and f[0]]
+    sizes = Counter(e for e, _ in edges_)
+    kept = {e for e, n in sizes.items() if n >= 50}
+    kept_edges = [(e, m) for e, m in edges_ if e in kept]
+
+    def top30(pairs):
+        degrees = Counter(m for _, m in pairs)
+        return {m for m, _ in sorted(degrees.items(), key=lambda x: (x[1], x[0]), reverse=True)[:30]}
+
+    largest = sorted(sizes.items(), key=lambda x: (x[1], x[0]), reverse=True)[0]
+    viz = min(500, largest[1]) if largest[1] >= 50 else 0
+    amounts = Counter(f[0] for f in parsed if f[12] is not None)
+    outcome_entities = {e for e, m in kept_edges if amounts[m] > 0}
+    expected = {
+        "edges": len(edges_), "entity_counts": len(sizes), "entities_kept": len(kept),
+        "edges_thresholded": len(kept_edges), "cluster_sizes": len(kept), "bar_series": len(kept),
+        "top30_overall": len(top30(edges_)), "top30_clusters": len(top30(kept_edges)),
+        "diff_top30": len(top30(edges_) ^ top30(kept_edges)), "viz_edges": viz,
+        "hub_spoke_layout": viz + (1 if viz else 0), "cluster_outcomes": len(outcome_entities), "quarantine": bad,
+    }
+    got = {r.output: r.n_rows for r in jobs.cluster_job(spark, base, f"{scratch_dir}/c").collect()}
+    assert got == expected
+
+    expected_profile = {
+        "sample": min(1000, len(parsed)), "freq_gender": len({f[2] for f in parsed}),
+        "freq_region": len({f[5] for f in parsed}), "freq_category": len({f[9] for f in parsed}),
+        "top_spenders": min(20, len(parsed)), "skinny_table": len({(f[2], f[3], f[12]) for f in parsed}),
+        "female_count": 1, "summary": 1, "quarantine": bad,
+        "non_electronics": sum(1 for r in lines if r.line_no != 1 and r.line != "" and "Electronics" not in r.line),
+    }
+    got_profile = {r.output: r.n_rows for r in jobs.profile_job(spark, base, f"{scratch_dir}/p").collect()}
+    assert got_profile == expected_profile
