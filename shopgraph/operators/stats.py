@@ -8,16 +8,19 @@ ranks of each group are found by radix selection over 20-bit digits, high digit
 20 bits of the value range, so one round covers spreads up to 10,485.75 currency units and two
 rounds up to eleven billion. Each round sums weights per ``(group, target, digit)`` - at most
 1,048,576 rows per group and target - finds the digit whose cumulative weight covers the target
-rank, and narrows the candidates to that digit. After the last round the full value is known. Every round is an ordinary aggregate plus an equi-join, so the work
+rank, and narrows the candidates to that digit. After the last round the full value is known. Every
+round is an ordinary aggregate, a window over the bounded digit table and an equi-join, so the work
 is spread over the cluster however large or skewed a group is.
 
 Customer-joined pairs
 ---------------------
 The cluster outcome of a category is computed over every (edge, purchase row) pair sharing a
 customer id: m edges and k rows of one customer give m*k pairs. The pairs are never materialised:
-edges are counted per ``(entity, member)`` and rows per ``(member, amount)``, the two small tables are
-joined on member, and ``m*k`` becomes a weight. A customer holding a large share of the rows then
-contributes one row per distinct amount, and adaptive skew-join splitting spreads that key further.
+rows are counted once per ``(member, category, amount)`` (written as a table), edges are summed per
+``(entity, member)`` and rows per ``(member, amount)``, the two tables are joined on member, and
+``m*k`` becomes a weight. A customer holding a large share of the rows contributes one row per
+distinct amount; a customer with very many distinct amounts is joined on its own against its few
+broadcast ``(entity, m)`` rows (``sizing.skew_split_join``), so no task gathers its amounts.
 """
 
 from __future__ import annotations
