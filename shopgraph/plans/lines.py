@@ -95,3 +95,23 @@ SAVED_CLUSTER_SIZES_SQL = (
     "SELECT entity, count(*) AS n FROM (SELECT substr(line, 1, strpos(line, chr(9)) - 1) AS entity FROM edge_lines "
     "WHERE strpos(line, chr(9)) > 0) WHERE entity <> '' GROUP BY entity ORDER BY n, entity"
 )
+
+# Parsed export lines: the same grammar written for DuckDB's regular-expression engine.
+_TEXT = "regexp_replace(regexp_replace(line, '^﻿', ''), '\\r$', '')"
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+CSV_PARSE_SQL = f"""
+WITH cleaned AS (
+  SELECT source_file, line_no, {_TEXT} AS text FROM purchase_lines WHERE line_no <> 1),
+tokens AS (
+  SELECT source_file, line_no,
+         list_transform(regexp_extract_all(',' || text, ',({_FIELD})', 1),
+                        lambda t: CASE WHEN t = '' THEN NULL
+                                  WHEN left(t, 1) = '"' THEN replace(t[2:-2], '""', '"')
+                                  ELSE t END) AS f
+  FROM cleaned
+  WHERE text <> '' AND regexp_full_match(text, '(?:{_FIELD})(?:,(?:{_FIELD}))*'))
+SELECT source_file, line_no, f[1] AS customer_id, f[2] AS c2, f[3] AS gender, f[4] AS income, f[5] AS c5,
+       f[6] AS region, f[7] AS c7, f[8] AS c8, f[9] AS amount, f[10] AS category, f[11] AS c11, f[12] AS c12,
+       CASE WHEN regexp_full_match(f[9], '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST(f[9] AS DECIMAL(18,2)) END AS amount_value
+FROM tokens WHERE len(f) = 12
+"""
