@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import THRESHOLD_CANDIDATES
 from shopgraph.functions import bin_center
 from shopgraph.operators.edges import DEFAULT_THRESHOLD, entity_counts
 from shopgraph.operators.ranking import number_rows, rank_limited
@@ -78,7 +79,7 @@ def hub_spoke_layout(extract: DataFrame) -> DataFrame:
     return hubs.unionByName(spokes)
 
 
-def threshold_sweep(counts: DataFrame, thresholds: tuple[int, ...] = (0, 50, 1000, 100000, 1000000)) -> DataFrame:
+def threshold_sweep(counts: DataFrame, thresholds: tuple[int, ...] = THRESHOLD_CANDIDATES) -> DataFrame:
     """Categories and edges surviving each candidate threshold, from one pass over the counts."""
     aggs = []
     for i, t in enumerate(thresholds):

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import SUPPORT_THRESHOLD
 from shopgraph.functions import non_blank
 from shopgraph.operators.sizing import semi_join_checked
 
-DEFAULT_THRESHOLD = 50
+DEFAULT_THRESHOLD = SUPPORT_THRESHOLD
 
 
 def edge_list(df: DataFrame, entity: str = "category", member: str = "customer_id") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import BIN_WIDTH, EXAMPLE_CATEGORY, EXTRACT_SIZE, THRESHOLD_CANDIDATES, TOP_MEMBERS
 from shopgraph.functions import non_blank
 from shopgraph.operators import approx, clusters, edges, ranking, stats
 from shopgraph.operators.edges import DEFAULT_THRESHOLD
@@ -39,7 +40,7 @@ def edges_thresholded(spark: SparkSession, base_dir: str) -> DataFrame:
     return edges.threshold_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD)
 
 
-def cluster_edges(spark: SparkSession, base_dir: str, entity: str = "Home Goods") -> DataFrame:
+def cluster_edges(spark: SparkSession, base_dir: str, entity: str = EXAMPLE_CATEGORY) -> DataFrame:
     """Edges of one named category."""
     return edges.cluster_edges(_edges(spark, base_dir), entity)
 
@@ -79,7 +80,7 @@ def largest_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
 def size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept clusters per 5,000-wide size bin."""
     counts = edges.entity_counts(_edges(spark, base_dir))
-    return clusters.size_histogram(clusters.cluster_sizes(counts, DEFAULT_THRESHOLD), 5000)
+    return clusters.size_histogram(clusters.cluster_sizes(counts, DEFAULT_THRESHOLD), BIN_WIDTH)
 
 
 def bar_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,35 +91,35 @@ def bar_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categories and edges kept at each candidate threshold."""
-    return clusters.threshold_sweep(edges.entity_counts(_edges(spark, base_dir)))
+    return clusters.threshold_sweep(edges.entity_counts(_edges(spark, base_dir)), THRESHOLD_CANDIDATES)
 
 
 def top30_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty customers with the most edges."""
-    return ranking.top_members(_edges(spark, base_dir), 30)
+    return ranking.top_members(_edges(spark, base_dir), TOP_MEMBERS)
 
 
 def top30_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty customers with the most edges in kept clusters."""
-    return ranking.top_members(edges.threshold_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD), 30)
+    return ranking.top_members(edges.threshold_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD), TOP_MEMBERS)
 
 
 def diff_top30(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers in exactly one of the two top-30 lists."""
     all_edges = _edges(spark, base_dir)
-    overall = ranking.top_members(all_edges, 30)
-    kept = ranking.top_members(edges.threshold_edges(all_edges, DEFAULT_THRESHOLD), 30)
+    overall = ranking.top_members(all_edges, TOP_MEMBERS)
+    kept = ranking.top_members(edges.threshold_edges(all_edges, DEFAULT_THRESHOLD), TOP_MEMBERS)
     return ranking.symmetric_diff(kept, overall, "member", ("clusters", "overall"))
 
 
 def viz_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """First 500 edges, by customer text, of the largest category."""
-    return clusters.viz_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD, 500)
+    return clusters.viz_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD, EXTRACT_SIZE)
 
 
 def hub_spoke_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hub-and-spoke picture coordinates of the largest category's extract."""
-    return clusters.hub_spoke_layout(clusters.viz_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD, 500))
+    return clusters.hub_spoke_layout(clusters.viz_edges(_edges(spark, base_dir), DEFAULT_THRESHOLD, EXTRACT_SIZE))
 
 
 def edge_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top30_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate thirty most frequent customers."""
-    return approx.approx_top_members(_edges(spark, base_dir), 30)
+    return approx.approx_top_members(_edges(spark, base_dir), TOP_MEMBERS)
 
 
 def approx_cluster_median(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,17 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import (
+    EXCLUDE_TEXT,
+    EXTRACT_SIZE,
+    MATCH_TEXT,
+    OUTCOMES_HEADER,
+    REPORT_LINE_FORMAT,
+    SAMPLE_SEED,
+    SAMPLE_SIZE,
+    TOP_MEMBERS,
+    TOP_SPENDERS,
+)
 from shopgraph.operators import clusters, edges, profiling, ranking, stats
 from shopgraph.operators.edges import DEFAULT_THRESHOLD
 from shopgraph.session import work_dir
@@ -104,9 +115,9 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     counts = edges.entity_counts(all_edges)
     kept_edges = edges.threshold_edges(all_edges, threshold, counts)
     sizes = clusters.cluster_sizes(counts, threshold)
-    overall = ranking.top_members(all_edges, 30)
-    in_clusters = ranking.top_members(kept_edges, 30)
-    extract = clusters.viz_edges(all_edges, threshold, 500, counts)
+    overall = ranking.top_members(all_edges, TOP_MEMBERS)
+    in_clusters = ranking.top_members(kept_edges, TOP_MEMBERS)
+    extract = clusters.viz_edges(all_edges, threshold, EXTRACT_SIZE, counts)
     paths = {name: f"{out_dir}/{name}" for name in (
         "edges", "entity_counts", "entities_kept", "edges_thresholded", "cluster_sizes", "bar_series",
         "top30_overall", "top30_clusters", "diff_top30", "viz_edges", "hub_spoke_layout", "cluster_outcomes",
@@ -116,7 +127,7 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     layout = clusters.hub_spoke_layout(extract)
     layout_line = tsv(F.col("position").cast("string"), "entity", "node", "kind", F.col("x").cast("string"), F.col("y").cast("string"))
     outcomes = stats.cluster_outcomes(typed, threshold).withColumnsRenamed(
-        {"entity": "Category", "n": "Count", "mean": "Mean", "median": "Median", "min": "Min", "max": "Max"}
+        dict(zip(["entity", "n", "mean", "median", "min", "max"], OUTCOMES_HEADER))
     )
     # The longest chain (the pair statistics) is submitted first so the other outputs overlap it.
     run_concurrently([
@@ -165,15 +176,15 @@ def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out
              "female_count", "non_electronics", "summary")
     paths = {name: f"{out_dir}/{name}" for name in names}
     records = typed.select(*FIELD_COLUMNS, "source_file", "line_no")
-    report = F.format_string("%7d %s", F.col("n"), F.coalesce(F.col("value"), F.lit("")))
+    report = F.format_string(REPORT_LINE_FORMAT, F.col("n"), F.coalesce(F.col("value"), F.lit("")))
     spend = records.select("customer_id", parse_amount("amount").alias("amount"))
-    top = ranking.top_rows(spend, "amount", "customer_id", 20)
+    top = ranking.top_rows(spend, "amount", "customer_id", TOP_SPENDERS)
     writes = [
-        partial(sinks.write_csv, ranking.sample_rows(records, 1000, 42), paths["sample"], header=True),
+        partial(sinks.write_csv, ranking.sample_rows(records, SAMPLE_SIZE, SAMPLE_SEED), paths["sample"], header=True),
         partial(_write_text, top, csv_line(F.col("customer_id"), F.col("amount")), paths["top_spenders"], [F.col("rank")]),
         partial(sinks.write_csv, profiling.skinny_table(records), paths["skinny_table"], header=False),
-        partial(_write_text, profiling.count_matching_lines(lines, "female"), F.col("n").cast("string"), paths["female_count"]),
-        partial(_write_text, profiling.exclude_lines(lines, "Electronics"), F.col("line"), paths["non_electronics"]),
+        partial(_write_text, profiling.count_matching_lines(lines, MATCH_TEXT), F.col("n").cast("string"), paths["female_count"]),
+        partial(_write_text, profiling.exclude_lines(lines, EXCLUDE_TEXT), F.col("line"), paths["non_electronics"]),
         partial(sinks.write_csv, profiling.summary_report(spark, records, top), paths["summary"], header=True),
     ]
     for column in ("gender", "region", "category"):
@@ -240,7 +251,7 @@ def top_spenders_csv_export(spark: SparkSession, base_dir: str, out_dir: str | N
     """Write the top-20 spender rows as headerless CSV lines and read them back with their rank."""
     path = f"{out_dir or work_dir(spark, 'top-spenders-csv')}/top_spenders"
     spend = purchase_records(spark, base_dir).select("customer_id", parse_amount("amount").alias("amount"))
-    top = ranking.top_rows(spend, "amount", "customer_id", 20)
+    top = ranking.top_rows(spend, "amount", "customer_id", TOP_SPENDERS)
     _write_text(top, csv_line(F.col("customer_id"), F.col("amount")), path, [F.col("rank")])
     back = sinks.read_numbered_lines(spark, path)
     return back.select(F.col("position").cast("int").alias("rank"), "line")
@@ -250,7 +261,7 @@ def frequency_report_lines(spark: SparkSession, base_dir: str, out_dir: str | No
     """Write the gender frequency table as padded ``count value`` lines and read them back."""
     path = f"{out_dir or work_dir(spark, 'frequency-report')}/freq_gender"
     freq = profiling.frequency(purchase_records(spark, base_dir), "gender")
-    report = F.format_string("%7d %s", F.col("n"), F.coalesce(F.col("value"), F.lit("")))
+    report = F.format_string(REPORT_LINE_FORMAT, F.col("n"), F.coalesce(F.col("value"), F.lit("")))
     _write_text(freq, report, path, profiling.frequency_order())
     back = sinks.read_numbered_lines(spark, path)
     return back.select(F.col("position").cast("int").alias("position"), "line")

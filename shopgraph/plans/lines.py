@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import EXCLUDE_TEXT, MATCH_TEXT
 from shopgraph.functions import convert_delimiter as convert_delimiter_of
 from shopgraph.functions import reorder_fields as reorder_fields_of
 from shopgraph.functions import strip_quotes as strip_quotes_of
@@ -25,12 +26,12 @@ def data_card(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_count_ci(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data lines mentioning 'female' in any letter case."""
-    return profiling.count_matching_lines(purchase_lines(spark, base_dir), "female")
+    return profiling.count_matching_lines(purchase_lines(spark, base_dir), MATCH_TEXT)
 
 
 def exclude_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-empty data lines that do not mention Electronics."""
-    return profiling.exclude_lines(purchase_lines(spark, base_dir), "Electronics")
+    return profiling.exclude_lines(purchase_lines(spark, base_dir), EXCLUDE_TEXT)
 
 
 def convert_delimiter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import BIN_WIDTH, PREVIEW_ROWS, SAMPLE_SEED, SAMPLE_SIZE, TOP_SPENDERS
 from shopgraph.functions import bin_center as bin_center_of
 from shopgraph.functions import parse_amount
 from shopgraph.operators import cleaning, profiling, ranking, stats
@@ -63,25 +64,25 @@ def sort_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """First ten rows of the spend order."""
-    return profiling.preview(purchase_records(spark, base_dir), 10)
+    return profiling.preview(purchase_records(spark, base_dir), PREVIEW_ROWS)
 
 
 def top_spenders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty highest-amount rows, ties by customer text."""
     rows = purchase_records(spark, base_dir).select("customer_id", parse_amount("amount").alias("amount"))
-    return ranking.top_rows(rows, "amount", "customer_id", 20)
+    return ranking.top_rows(rows, "amount", "customer_id", TOP_SPENDERS)
 
 
 def top_spenders_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty highest-amount rows within each non-null category."""
     rows = purchase_records(spark, base_dir).where(F.col("category").isNotNull())
     rows = rows.select("category", "customer_id", parse_amount("amount").alias("amount"))
-    return ranking.top_rows_per_group(rows, "category", "amount", "customer_id", 20)
+    return ranking.top_rows_per_group(rows, "category", "amount", "customer_id", TOP_SPENDERS)
 
 
 def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """A reproducible uniform sample of 1,000 rows."""
-    return ranking.sample_rows(purchase_records(spark, base_dir), 1000, 42)
+    return ranking.sample_rows(purchase_records(spark, base_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def bin_center(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row's amount and the centre of its 5,000-wide bin."""
     rows = purchase_records(spark, base_dir)
     amount = parse_amount("amount")
-    return rows.select("source_file", "line_no", "received_at", amount.alias("amount"), bin_center_of(amount, 5000).alias("bin_center"))
+    return rows.select("source_file", "line_no", "received_at", amount.alias("amount"), bin_center_of(amount, BIN_WIDTH).alias("bin_center"))
 
 
 def category_outcomes_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
