@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopgraph.operators.sizing import materialize
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -19,9 +21,11 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str = "position", s
     """Add consecutive positions in ``order_by`` order, computed in parallel.
 
     Rows that tie on every sort key are interchangeable only if they are identical, so callers pass a
-    key that orders all distinguishable rows.
+    key that orders all distinguishable rows. The sorted rows are written once with their sequence
+    ids, so the per-partition counts and the numbering read the very same ids, however the adaptive
+    planner would have read the sort's shuffle for each of them.
     """
-    ordered = df.orderBy(*order_by).withColumn("_seq", F.monotonically_increasing_id())
+    ordered = materialize(df.orderBy(*order_by).withColumn("_seq", F.monotonically_increasing_id()), "ordered")
     part = F.shiftright(F.col("_seq"), _PARTITION_BITS)
     sizes = ordered.groupBy(part.alias("_part")).agg(
         F.count("*").alias("_size"), F.min("_seq").alias("_first")
