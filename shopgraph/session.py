@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults a data team would start from; a cluster's own settings win because
 # ``getOrCreate`` keeps an existing session untouched.
@@ -36,16 +37,18 @@ def build_session(master: str | None = None, app_name: str = "shopgraph", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``.
 
-    On a cluster this is ``spark.checkpoint.dir`` (shared storage every executor can reach). Only when
-    the session names none - a laptop or a test - is a private folder created and registered.
+    A session on one machine that names none gets a private folder. On a cluster that would put each
+    executor's part on its own disk, where no other can read it, so there a missing folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shopgraph-ckpt-"))
     return sc.getCheckpointDir()
 
@@ -53,3 +56,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Tables that one run writes in the shared folder and needs no longer than its result takes.
+
+    ``write`` cuts the lineage: what it returns reads the written table, which outlives lost executors.
+    ``finish`` writes the result and removes the other tables of the run.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self.folder = work_dir(spark, name)
+        self.tables = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables:03}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, f"{self.name}-result")
+        df.write.parquet(path)
+        self.clear()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove the tables written so far."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
