@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ _HEAD = struct.Struct("<IIQQQqB")
 TRAILER = "TOKENEND"
 # Tokens of one block in bytes; a longer document makes a longer block.
 BLOCK_BYTES = 64 << 20
-# Distinct words whose ids a task remembers; beyond that it starts anew.
-CACHED_WORDS = 500_000
+# Distinct words whose ids a worker remembers; beyond that it starts anew.
+CACHED_WORDS = 1_000_000
 
 
 class _Encoder:
@@ -47,40 +48,69 @@ class _Encoder:
         self.tokenizer, self.end = Tokenizer.from_file(path), [] if end_id is None else [end_id]
         one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = not one(" \n\t") and one("so it\nis") == one("so") + one("it") + one("is")
-        self.known: dict[str, np.ndarray] = {}
+        # A special token is never merged with its neighbours, so it can stand between words encoded together.
+        special = [(x.content, i) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special]
+        self.gap, self.gap_id = special[0] if special else (None, None)
+        self._forget()
+
+    def _forget(self) -> None:
+        """The words known so far, and where the ids of each lie in one array; place 0 is the end mark."""
+        self.known: dict[str, int] = {}
+        self.flat, self.starts = np.array(self.end, np.uint32), np.array([0, len(self.end)])
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        if not words:
+            return
+        if self.gap and not any(self.gap in word for word in words):
+            ids = np.concatenate(self._encode(
+                [self.gap.join([*words[i:i + 200], ""]) for i in range(0, len(words), 200)]))
+            gaps = np.flatnonzero(ids == self.gap_id)
+            ends, ids = gaps - np.arange(len(gaps)), np.delete(ids, gaps)
+        else:
+            parts = self._encode(words)
+            ends, ids = np.cumsum([len(x) for x in parts]), np.concatenate(parts)
+        self.known.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, ends + len(self.flat)])
+        self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
+
+    def _parts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the parts of all texts in order, and how many parts each text has."""
+        if not self.by_word:
+            self._forget()
+            parts = self._encode(column.to_pylist())
+            self.flat = np.concatenate([self.flat, *parts])
+            self.starts = np.cumsum([0, len(self.end), *map(len, parts)])
+            return np.arange(1, len(parts) + 1), np.ones(len(parts), np.int64)
+        words = pc.ascii_split_whitespace(column)
+        coded = pc.dictionary_encode(words.flatten())
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        self._learn([word for word in distinct if word not in self.known])
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        return places[coded.indices.to_numpy()], pc.list_value_length(words).to_numpy(zero_copy_only=False)
+
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and each text's number of ids, end mark included."""
-        column = pc.fill_null(column.cast(pa.large_string()), "")
-        if self.by_word:
-            words = pc.ascii_split_whitespace(column)
-            per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-            coded = pc.dictionary_encode(words.flatten())
-            distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            new = [word for word in distinct if word not in self.known]
-            self.known.update(zip(new, self._encode(new), strict=True))
-            parts = [self.known[word] for word in distinct]
-        else:
-            parts, per_text, which = self._encode(column.to_pylist()), np.ones(len(column), np.int64), np.arange(len(column))
-        parts.append(np.array(self.end, np.uint32))
+        places, per_text = self._parts(pc.fill_null(column.cast(pa.large_string()), ""))
         ends = np.cumsum(per_text)
-        which = np.insert(which, ends, len(parts) - 1)  # the end mark after each text
-        sizes = np.array([len(x) for x in parts], np.int64)
-        flat, starts = np.concatenate(parts), np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        taken = sizes[which]
-        before = np.concatenate([[0], np.cumsum(taken)])
-        ids = flat[np.repeat(starts[which] - before[:-1], taken) + np.arange(before[-1])]
-        text_ends = before[ends + np.arange(1, len(ends) + 1)]
-        return ids, np.diff(text_ends, prepend=0)
+        places = np.insert(places, ends, 0)  # the end mark after each text
+        starts = self.starts[places]
+        sizes = self.starts[places + 1] - starts
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.flat[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])]
+        return ids, np.diff(before[ends + np.arange(1, len(ends) + 1)], prepend=0)
+
+
+# One per worker process, so that later tasks know the words of earlier ones.
+_encoder = lru_cache(maxsize=2)(_Encoder)
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], path: str, end_id: int | None, kind: str) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(path, end_id)
+    encoder = _encoder(path, end_id)
     for batch, _ in pieces(batches, "text"):
         ids, sizes = encoder(batch.column(1))
         ids = np.ascontiguousarray(ids.astype(kind))
