@@ -3,11 +3,8 @@
 Each text is reduced to its distinct word shingles, hashed once. The hash range is cut into bins, each bin
 keeps its smallest hash, and an empty bin borrows from the bin that a universal hash of its own number
 points to (optimal densification). Bands of bins name buckets, and documents that share a bucket are
-compared by a star: one hub against the others. Links are confirmed on the full shingle sets.
-
-A star alone could miss a link between two spokes that both differ from the hub. Therefore a bucket whose
-members are still in several components gets new hubs, four times as many in each round, until all
-members are in one component or every pair across components has been compared.
+compared by stars: one hub against the others (see ``buckets``). Links are confirmed on the full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.llm.components import components
+from shopgraph.llm.buckets import shared_entries, similar_components
 from shopgraph.llm.textbytes import Texts, mix, pieces, windows
 from shopgraph.session import Scratch
 
@@ -97,28 +94,15 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=texts.n))]) * 8
         data = pa.Array.from_buffers(pa.binary(), texts.n, [
             None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(shingles))])
-        yield pa.RecordBatch.from_arrays([batch.column(0), data], ["id", "shingles"])
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for left, right in zip(batch.column(2), batch.column(3), strict=True):
-            left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            both = np.sort(np.concatenate([left, right]), kind="stable")
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            linked.append(100 * common >= percent * (len(both) - common))
-        yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), data], ["id", "value"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = scratch.write(texts.join(needed, "id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, size), "id long, shingles binary"))
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
-    joined = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "a_set", "b_set")
-    return scratch.write(joined.mapInArrow(lambda batches: _confirm(batches, percent), "a long, b long"))
+def _similar(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether two ascending sets of shingle hashes have at least this Jaccard similarity."""
+    left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    both = np.sort(np.concatenate([left, right]), kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(both) - common)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id", shingle_words: int = 5,
@@ -142,32 +126,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     same = ["n_shingles", "digest1", "digest2"]
     solid = sketches.where("n_shingles > 0 and id is not null")
     classes = scratch.write(solid.groupBy(*same).agg(F.min("id").alias("first"), F.min_by("buckets", "id").alias("buckets")))
-    entries = classes.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    entries = entries.join(shared, "bucket")
-    # A document that shares many buckets is near the middle of its group: a good hub.
-    weight = entries.groupBy("id").agg(F.sum("size").alias("weight"))
-    # Every entry carries the component that its document is in so far, at first its own id.
-    entries = scratch.write(entries.join(weight, "id").select("bucket", "id", "weight", F.col("id").alias("component")))
-    labels = entries.select("id", "component").distinct()
-    links, hubs_per_bucket = None, 1
-    while not entries.isEmpty():
-        salt = F.pmod(F.xxhash64("id", "bucket"), F.lit(hubs_per_bucket))
-        hubs = scratch.write(entries.groupBy("bucket", salt).agg(F.max_by(
-            F.struct("id", "component"), F.struct("weight", -F.col("id"))).alias("hub")).select("bucket", "hub.*"))
-        pairs = scratch.write(entries.alias("s").join(hubs.alias("h"), "bucket").where(
-            "s.component <> h.component").select(
-            F.least("s.id", "h.id").alias("a"), F.greatest("s.id", "h.id").alias("b")).distinct())
-        found = _links(pairs, texts, shingle_words, similarity_percent, scratch)
-        links = found if links is None else links.union(found)
-        labels = components(links, scratch)
-        # A hub has now met its whole bucket; a bucket within one component holds no news.
-        left = entries.drop("component").join(hubs.select("bucket", "id"), ["bucket", "id"], "left_anti").join(
-            labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low <> high").select("bucket")
-        entries = scratch.write(left.join(mixed, "bucket", "left_semi"))
-        hubs_per_bucket *= 4
+    entries = shared_entries(classes.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket")), scratch)
+    sets = scratch.write(texts.join(entries.select("id").distinct(), "id", "left_semi").mapInArrow(
+        lambda batches: _sets(batches, shingle_words), "id long, value binary").dropDuplicates(["id"]))
+    labels = similar_components(entries, sets, lambda a, b: _similar(a, b, similarity_percent), scratch)
     grouped = classes.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     joined = sketches.drop("buckets").join(grouped, same, "left").withColumn(

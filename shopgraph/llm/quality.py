@@ -113,3 +113,13 @@ def judge_quality(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 
     return (docs.select(docs[id_col].alias("id"), docs[text].alias("text"))
             .mapInArrow(run, f"id {kind}, {MEASURES}").withColumnRenamed("id", id_col))
+
+
+def keep_good(docs: DataFrame, text: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, all columns unchanged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in pieces(batches, text):
+            yield batch.filter(pa.array(measure(texts, limits)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
