@@ -1,9 +1,11 @@
 """Components of similar items from shared buckets, without comparing all pairs of a bucket.
 
-In each bucket one hub is compared with the other members. A star alone could miss a link between two
-members that both differ from the hub, so a bucket whose members are still in several components gets new
-hubs, four times as many in each round, until all are in one component or every pair across components has
-been compared.
+In each bucket one hub is compared with the other members, so that a round compares at most as many pairs
+as there are entries. The hub is the member that meets most others, the middle of a group of variants. A
+star alone could miss a link between two members that both differ from the hub; therefore buckets whose
+members are still in several components get a new hub in the next round, ``LEAST_ROUNDS`` times at least
+(which compares all pairs of small buckets) and then for as long as a round still confirms links. As similar
+items share many buckets, each with its own hubs, a link that no round tries is very rare.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from shopgraph.llm.components import components
 from shopgraph.session import Scratch
 
+LEAST_ROUNDS = 3
+
 
 def shared_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``entries`` (``bucket``, ``id``) whose bucket has several ids, with the id's ``weight``.
@@ -46,16 +50,17 @@ def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[
     entries = entries.withColumn("component", F.col("id"))
     links = labels = entries.sparkSession.createDataFrame([], "a long, b long")
     labels = labels.toDF("id", "component")
-    hubs_per_bucket = 1
-    while not entries.isEmpty():
-        salt = F.pmod(F.xxhash64("id", "bucket"), F.lit(hubs_per_bucket))
-        hubs = scratch.write(entries.groupBy("bucket", salt).agg(F.max_by(
+    rounds, confirmed = 0, True
+    while (confirmed or rounds < LEAST_ROUNDS) and not entries.isEmpty():
+        rounds += 1
+        hubs = scratch.write(entries.groupBy("bucket").agg(F.max_by(
             F.struct("id", "component"), F.struct("weight", -F.col("id"))).alias("hub")).select("bucket", "hub.*"))
         pairs = entries.alias("s").join(hubs.alias("h"), "bucket").where("s.component <> h.component").select(
             F.least("s.id", "h.id").alias("a"), F.greatest("s.id", "h.id").alias("b")).distinct()
         found = scratch.write(pairs.join(value_of("b"), "b").join(value_of("a"), "a").select(
             "a", "b", "a_value", "b_value").mapInArrow(confirm, "a long, b long"))
-        if not found.isEmpty():
+        confirmed = not found.isEmpty()
+        if confirmed:
             links = links.union(found)
             labels = components(links, scratch)
         # A hub has now met its whole bucket; a bucket within one component holds no news.
@@ -64,5 +69,4 @@ def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low <> high").select("bucket")
         entries = scratch.write(left.join(mixed, "bucket", "left_semi"))
-        hubs_per_bucket *= 4
     return labels
