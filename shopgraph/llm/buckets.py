@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.llm.components import components
+from shopgraph.operators.sizing import semi_join_checked
 from shopgraph.session import Scratch
 
 LEAST_ROUNDS = 3
+# Ids, of eight bytes each, that are broadcast at most.
+SENT_IDS = 2_000_000
 
 
 def shared_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -32,6 +35,11 @@ def shared_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(met.join(met.groupBy("id").agg(F.sum("size").alias("weight")), "id").select("bucket", "id", "weight"))
 
 
+def rows_of(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows whose ``id`` has an entry. Up to ``SENT_IDS`` ids are sent to the tasks, so that texts need no shuffle."""
+    return semi_join_checked(rows, entries.select("id"), ["id"], SENT_IDS)
+
+
 def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[[bytes, bytes], bool],
                        scratch: Scratch) -> DataFrame:
     """``(id, component)`` of all items that are similar to another one; the component is its smallest id.

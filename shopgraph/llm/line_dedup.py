@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.llm.buckets import shared_entries, similar_components
+from shopgraph.llm.buckets import rows_of, shared_entries, similar_components
 from shopgraph.llm.textbytes import Texts, mix, pieces
 from shopgraph.session import Scratch
 
@@ -122,8 +122,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 
     found = scratch.write(known.mapInArrow(places, "line long, id long, start long"))
     entries = shared_entries(known.mapInArrow(keys, "bucket long, id long"), scratch)
-    needed = entries.select("id").distinct()
-    values = scratch.write(known.mapInArrow(bodies, "id long, value binary").join(needed, "id", "left_semi").dropDuplicates(["id"]))
+    values = scratch.write(rows_of(known.mapInArrow(bodies, "id long, value binary"), entries).dropDuplicates(["id"]))
     similar = lambda a, b: within_edits(bytes(a).decode("latin-1"), bytes(b).decode("latin-1"), max_edits)
     classes = similar_components(entries, values, similar, scratch).withColumnRenamed("id", "line")
     # A line's class is its component, or the line itself; the first place of a class is found by partial minima.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgraph.llm.buckets import shared_entries, similar_components
+from shopgraph.llm.buckets import rows_of, shared_entries, similar_components
 from shopgraph.llm.textbytes import Texts, mix, pieces, windows
 from shopgraph.session import Scratch
 
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     solid = sketches.where("n_shingles > 0 and id is not null")
     classes = scratch.write(solid.groupBy(*same).agg(F.min("id").alias("first"), F.min_by("buckets", "id").alias("buckets")))
     entries = shared_entries(classes.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket")), scratch)
-    sets = scratch.write(texts.join(entries.select("id").distinct(), "id", "left_semi").mapInArrow(
+    sets = scratch.write(rows_of(texts, entries).mapInArrow(
         lambda batches: _sets(batches, shingle_words), "id long, value binary").dropDuplicates(["id"]))
     labels = similar_components(entries, sets, lambda a, b: _similar(a, b, similarity_percent), scratch)
     grouped = classes.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
