@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A spend amount is an optional minus, digits, and optionally a point with one or two digits.
 # Anything else ("NA", "", "1.2e3", " 12", "45k") is unreadable and becomes null.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
@@ -34,7 +34,7 @@ def non_blank(col: str | Column) -> Column:
 def is_digits(col: str | Column) -> Column:
     """True only for one or more ASCII digits; null, blanks and signs are not digits."""
     c = as_column(col)
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def contains_ci(col: str | Column, text: str) -> Column:

@@ -2,24 +2,23 @@
 
 * Distinct customers per category: HyperLogLog++ (``approx_count_distinct``) at 1% relative standard
   deviation, comfortably inside a 5% bound.
-* Most frequent customers: mergeable Misra-Gries summaries. Every input partition counts its own
-  members and keeps only those above its (k+1)-th largest count, lowered by that count; the summaries
-  of all partitions are summed. Each estimate undercounts by at most ``E / (k+1)`` for ``E`` edges,
-  and only ``k`` rows per partition are shuffled instead of one row per distinct member.
+* Most frequent customers: Spark's ``approx_top_k``, a mergeable summary of a bounded number of counters
+  per task instead of one shuffled row per distinct member. Counts are exact while the distinct members
+  fit in the counters.
 * Median per kept category: the lower median from the exact radix selection of ``operators.stats`` -
   an amount that occurs in the data, with zero rank error.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.operators.ranking import rank_limited
 from shopgraph.operators.stats import null_safe_join, edge_outcomes, weighted_median
 
-DEFAULT_SUMMARY_SIZE = 2000
+# Members that a summary tracks at once.
+MOST_COUNTERS = 10_000
 
 
 def approx_distinct_members(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -27,34 +26,11 @@ def approx_distinct_members(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     return edges.groupBy("entity").agg(F.approx_count_distinct("member", rsd).cast("bigint").alias("approx_customers"))
 
 
-def _misra_gries(k: int):
-    def summarize(batches):
-        counts: dict[str, int] = {}
-        for pdf in batches:
-            for member, n in pdf["member"].value_counts(sort=False).items():
-                counts[member] = counts.get(member, 0) + int(n)
-        if not counts:
-            return
-        series = pd.Series(counts, dtype="int64")
-        if len(series) > k:
-            cut = int(series.nlargest(k + 1).iloc[-1])
-            series = series[series > cut] - cut
-        yield pd.DataFrame({"member": series.index.astype(str), "n": series.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(edges: DataFrame, k: int = DEFAULT_SUMMARY_SIZE) -> DataFrame:
-    """Per-member estimated edge counts from merged Misra-Gries summaries: ``member, n_est``."""
-    summaries = edges.select("member").mapInPandas(_misra_gries(k), "member string, n long")
-    return summaries.groupBy("member").agg(F.sum("n").alias("n_est"))
-
-
-def approx_top_members(edges: DataFrame, top: int = 30, k: int = DEFAULT_SUMMARY_SIZE) -> DataFrame:
-    """Approximate ``top`` most frequent members: ``rank, member, n_est``."""
-    estimates = heavy_hitters(edges, k)
-    ranked = rank_limited(estimates, [F.desc("n_est"), F.desc("member")], top)
-    return ranked.select("rank", "member", F.col("n_est").cast("bigint").alias("n_est"))
+def approx_top_members(edges: DataFrame, top: int = 30, counters: int = MOST_COUNTERS) -> DataFrame:
+    """Approximate ``top`` most frequent members, fewer only if there are fewer: ``rank, member, n_est``."""
+    summary = edges.where(F.col("member").isNotNull()).agg(F.expr(f"approx_top_k(member, {top}, {counters})").alias("found"))
+    estimates = summary.select(F.inline("found")).toDF("member", "n_est")
+    return rank_limited(estimates, [F.desc("n_est"), F.desc("member")], top).select("rank", "member", "n_est")
 
 
 def approx_cluster_median(records: DataFrame, threshold: int = 50) -> DataFrame:

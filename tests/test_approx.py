@@ -12,16 +12,23 @@ def all_edges(spark, data_root):
     return edges.edge_list(purchase_records(spark, f"{data_root}/sf0.01")).cache()
 
 
-def test_heavy_hitters_bounds(spark, all_edges):
+def test_top_members_within_bounds(spark, all_edges):
     total = all_edges.count()
     exact = {r.member: r.n for r in edges.member_degrees(all_edges).collect()}
-    top = approx.approx_top_members(all_edges.repartition(6), 30, k=200).collect()
+    top = approx.approx_top_members(all_edges.repartition(6), 30).collect()
     c30 = sorted(exact.values(), reverse=True)[29]
+    assert len(top) == 30
     for r in top:
-        assert abs(r.n_est - exact[r.member]) <= 0.001 * total + total / 201
-        assert exact[r.member] >= c30 - 0.002 * total - total / 201
+        assert abs(r.n_est - exact[r.member]) <= 0.001 * total
+        assert exact[r.member] >= c30 - 0.002 * total
     listed = {r.member for r in top}
-    assert all(m in listed for m, n in exact.items() if n > c30 + 0.002 * total + total / 201)
+    assert all(m in listed for m, n in exact.items() if n > c30 + 0.002 * total)
+
+
+def test_top_members_of_evenly_spread_edges(spark):
+    even = spark.range(5000).selectExpr("'Books' AS entity", "cast(id AS string) AS member")
+    assert approx.approx_top_members(even, 30).count() == 30
+    assert approx.approx_top_members(even.limit(3), 30).count() == 3
 
 
 def test_distinct_customers_within_five_percent(spark, all_edges):

@@ -40,3 +40,10 @@ def test_bin_center_boundaries(spark):
     values = [0.0, 4999.99, 5000.0, -0.01, -5000.0, 12345.0]
     got = _one(spark, values, lambda c: sf.bin_center(c, 5000), "double")
     assert got == [2500.0, 2500.0, 7500.0, -2500.0, -2500.0, 12500.0]
+
+
+def test_a_trailing_line_break_is_neither_amount_nor_id(spark):
+    from shopgraph.functions.columns import is_digits, parse_amount
+
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "v string").select(parse_amount("v"), is_digits("v")).collect()
+    assert [(r[0] is not None, r[1]) for r in rows] == [(True, True), (False, False), (False, False)]

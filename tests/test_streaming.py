@@ -37,3 +37,16 @@ def test_counts_and_outcomes_survive_restart(spark, scratch_dir):
     expected = sorted(tuple(r) for r in stats.cluster_outcomes(everything, threshold=5).collect())
     got = sorted(tuple(r) for r in incremental.outcomes_table(spark, state).select("entity", "n", "mean", "median", "min", "max").collect())
     assert got == expected
+
+
+def test_unfinished_attempt_is_not_read(spark, scratch_dir):
+    """A crash can leave some parts of a batch in place, without the mark of a finished write."""
+    import os
+
+    from shopgraph.streaming import versioned
+
+    folder = f"{scratch_dir}/appended"
+    versioned.write_batch(spark.range(100), folder, 0)
+    spark.range(25).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batch=0/attempt=0")
+    assert not os.path.exists(f"{folder}/batch=0/attempt=0/_SUCCESS")
+    assert versioned.read_appended(spark, folder).count() == 100
