@@ -92,6 +92,9 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
     its end.
     """
     parser = _Blocks()
+    last = html.rfind("<")
+    if re.match("[a-zA-Z/!]", html[last + 1:last + 2]) and ">" not in html[last:]:
+        html = html[:last]  # a tag that the page's end cuts off
     parser.feed(html)
     parser.close()
     parser._end_block()
