@@ -91,9 +91,9 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """
     cols = df.columns
     content = [F.col(c) for c in cols]
-    fingerprinted = df.withColumns(
-        {"_h1": F.xxhash64(F.lit(seed), F.lit("a"), *content), "_h2": F.xxhash64(F.lit(seed), F.lit("b"), *content)}
-    )
+    nulls = F.array(*(c.isNull() for c in content))  # the hash itself skips nulls, wherever they stand
+    fingerprinted = df.withColumns({"_h1": F.xxhash64(F.lit(seed), F.lit("a"), nulls, *content),
+                                    "_h2": F.xxhash64(F.lit(seed), F.lit("b"), nulls, *content)})
     counted = fingerprinted.groupBy("_h1", "_h2").agg(F.count("*").alias("_c"))
     base = F.xxhash64(F.col("_h1"), F.col("_h2"))
     draws = F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int"))

@@ -54,3 +54,11 @@ def test_sample_of_heavily_repeated_rows(spark):
     assert len(ranking.sample_rows(df, 1000, seed=1).collect()) == 520
     # The hot row holds 500 of 520 rows, so most of a uniform sample is the hot row.
     assert sum(r.k == "hot" for r in got) > 80
+
+
+def test_sample_keeps_rows_apart_that_differ_in_where_a_null_stands(spark):
+    from shopgraph.operators.ranking import sample_rows
+
+    rows = [(None, "a"), ("a", None), (None, None), ("a", "a")]
+    drawn = sample_rows(spark.createDataFrame(rows, "x string, y string"), 4).collect()
+    assert sorted(map(str, map(tuple, drawn))) == sorted(map(str, rows))
