@@ -43,3 +43,20 @@ def quarantine_records(df: DataFrame) -> DataFrame:
     )
     failed = F.filter(checks, lambda r: r.isNotNull())
     return df.select("source_file", "line_no", "received_at", F.explode(failed).alias("reason"))
+
+
+def customer_master(df: DataFrame) -> DataFrame:
+    """One row per customer with the latest known gender, income and region, each found on its own.
+
+    A value is known when it is neither null nor empty, and for the income not ``NA`` either. The latest
+    row is the last received, then the last by file name and line number. ``max_by`` merges, so the rows
+    of a busy customer are reduced before the shuffle.
+    """
+    known = {
+        "gender": non_blank("gender"),
+        "income": non_blank("income") & (F.col("income") != "NA"),
+        "region": non_blank("region"),
+    }
+    age = F.struct("received_at", "source_file", "line_no")
+    latest = [F.max_by(c, F.when(is_known, age)).alias(c) for c, is_known in known.items()]
+    return df.where(non_blank("customer_id")).groupBy("customer_id").agg(*latest)

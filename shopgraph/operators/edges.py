@@ -17,10 +17,13 @@ from shopgraph.operators.sizing import semi_join_checked
 DEFAULT_THRESHOLD = SUPPORT_THRESHOLD
 
 
-def edge_list(df: DataFrame, entity: str = "category", member: str = "customer_id") -> DataFrame:
-    """One ``(entity, member)`` edge per row whose two ends are non-null and non-empty; repeats kept."""
+def edge_list(df: DataFrame, entity: str = "category", member: str = "customer_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One ``(entity, member)`` edge per row whose two ends are non-null and non-empty; repeats kept.
+
+    ``keep`` names columns of the row that stay beside the edge.
+    """
     return df.where(non_blank(entity) & non_blank(member)).select(
-        F.col(entity).alias("entity"), F.col(member).alias("member")
+        F.col(entity).alias("entity"), F.col(member).alias("member"), *keep
     )
 
 

@@ -6,9 +6,10 @@ folding or Unicode normalisation merges variants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopgraph.defaults import REPORT_LINE_FORMAT
 from shopgraph.functions import contains_ci, parse_amount
 from shopgraph.operators.ranking import number_rows
 
@@ -104,25 +105,75 @@ def exclude_lines(lines: DataFrame, text: str) -> DataFrame:
     return data.where(~F.col("line").contains(text)).select("source_file", "line_no", "line")
 
 
-def summary_report(spark: SparkSession, df: DataFrame, top_spender: DataFrame) -> DataFrame:
+def summary_report(spark: SparkSession, gender: DataFrame, category: DataFrame, top_spender: DataFrame) -> DataFrame:
     """One row: record count, top gender and category with counts, and the top spender.
 
-    Each figure is a scalar subquery over its own small result, so no join of unrelated tables is
-    needed and an empty input still gives one row (count 0, the rest null).
+    It is derived from the two frequency tables and the ranked spenders. Each figure is a scalar subquery
+    over its own small table, so an empty input still gives one row (count 0, the rest null).
     """
-    def first(freq: DataFrame):
+    def first(freq: DataFrame) -> Column:
         return freq.orderBy(*frequency_order()).limit(1).select(F.struct("value", "n")).scalar()
 
-    gender = first(frequency(df, "gender"))
-    category = first(frequency(df, "category"))
+    top_gender, top_category = first(gender), first(category)
     spender = top_spender.orderBy("rank").limit(1).select(F.struct("customer_id", "amount")).scalar()
-    n_records = df.select(F.count("*")).scalar()
+    n_records = gender.select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     return spark.range(1).select(
         n_records.alias("n_records"),
-        gender.getField("value").alias("top_gender"),
-        gender.getField("n").alias("top_gender_n"),
-        category.getField("value").alias("top_category"),
-        category.getField("n").alias("top_category_n"),
+        top_gender.getField("value").alias("top_gender"),
+        top_gender.getField("n").alias("top_gender_n"),
+        top_category.getField("value").alias("top_category"),
+        top_category.getField("n").alias("top_category_n"),
         spender.getField("customer_id").alias("top_spender_id"),
         spender.getField("amount").alias("top_spender_amount"),
     )
+
+
+def summary_lines(summary: DataFrame, opening: list[Column] = ()) -> DataFrame:
+    """The summary as report text: one row ``line`` per line, in order, after the ``opening`` lines.
+
+    Nulls print as nothing; without records nothing follows the labels of the key results.
+    """
+    def text(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+    def result(label: str, value: Column) -> Column:
+        return F.concat(F.lit(f"  {label}: "), F.when(F.col("n_records") > 0, value).otherwise(""))
+
+    def counted(name: str) -> Column:
+        return F.format_string(REPORT_LINE_FORMAT, F.col(f"{name}_n"), text(name))
+
+    lines = [
+        F.concat(F.lit("Records: "), text("n_records")), F.lit(""), F.lit("Key Results:"),
+        result("Gender", counted("top_gender")),
+        result("Product", counted("top_category")),
+        result("Top Spender", F.concat(text("top_spender_id"), F.lit(","), text("top_spender_amount"))),
+    ]
+    return summary.select(F.explode(F.array(*opening, *lines)).alias("line"))
+
+
+def association(cells: DataFrame, rows: str, cols: str) -> DataFrame:
+    """Pearson's chi-squared statistic and Cramer's V of a written table of counts ``rows, cols, n``.
+
+    Only cells with rows are stored. An empty cell adds its expected count, and those sum to what the
+    stored cells leave of the total, so the full grid is never built.
+    """
+    total = cells.select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
+    row_n, col_n = F.sum("n").over(Window.partitionBy(rows)), F.sum("n").over(Window.partitionBy(cols))
+    product = (row_n.cast("decimal(19,0)") * col_n.cast("decimal(19,0)")).alias("_product")
+    placed = cells.select(rows, cols, "n", product, total.alias("_total"))
+    expected = F.col("_product").cast("double") / F.col("_total")
+    sums = placed.agg(
+        F.coalesce(F.max("_total"), F.lit(0)).alias("n"),
+        F.count_distinct(rows).alias("_r"), F.count_distinct(cols).alias("_c"),
+        F.sum((F.col("n") - expected) * (F.col("n") - expected) / expected).alias("_stored"),
+        F.sum("_product").alias("_covered"),
+    )
+    squared = F.col("n").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)")
+    chi2 = F.when(F.col("n") > 0, F.col("_stored") + (squared - F.col("_covered")).cast("double") / F.col("n"))
+    smaller = F.least("_r", "_c") - 1
+    return sums.select(
+        "n",
+        F.when(F.col("n") > 0, (F.col("_r") - 1) * (F.col("_c") - 1)).alias("dof"),
+        chi2.alias("chi2"),
+        F.when(smaller > 0, F.sqrt(chi2 / (F.col("n") * smaller))).alias("cramers_v"),
+    )

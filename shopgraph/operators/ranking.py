@@ -63,7 +63,11 @@ def top_rows_per_group(df: DataFrame, group: str, value: str, ident: str, k: int
 
 def top_members(edges: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` members with the most edges, ties by descending member text: ``rank, member, n``."""
-    degrees = edges.groupBy("member").agg(F.count("*").alias("n"))
+    return top_degrees(edges.groupBy("member").agg(F.count("*").alias("n")), k)
+
+
+def top_degrees(degrees: DataFrame, k: int = 30) -> DataFrame:
+    """``top_members`` from edges already counted per member (``member, n``)."""
     return rank_limited(degrees, [F.desc("n"), F.desc("member")], k).select("rank", "member", "n")
 
 

@@ -164,26 +164,28 @@ def edge_member_counts(counts: DataFrame) -> DataFrame:
 
 
 def pair_amounts(edge_counts: DataFrame, amounts: DataFrame, hot_rows: int = HOT_KEY_ROWS,
-                 amounts_at_most: int | None = None) -> DataFrame:
+                 amounts_at_most: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """``(entity, amount, n_pairs)``: how many (edge, row) pairs of one customer carry each amount.
 
+    ``by`` names columns of ``amounts`` that split the pairs further.
+
     A customer with ``hot_rows`` or more distinct amounts (a shared walk-in account, say) is joined
     on its own, with its few ``(entity, m)`` rows broadcast, so its amounts are never gathered in
     one task.
     """
     joined = skew_split_join(amounts, edge_counts, "member", hot_rows, big_rows_at_most=amounts_at_most)
-    return joined.groupBy("entity", "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
+    return joined.groupBy("entity", *by, "amount").agg(F.sum(F.col("m") * F.col("k")).cast("bigint").alias("n_pairs"))
 
 
 def kept_pair_amounts(edge_counts: DataFrame, amounts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD,
-                      amounts_at_most: int | None = None) -> DataFrame:
+                      amounts_at_most: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Pair multiset of the entities meeting the threshold.
 
     The threshold is applied to the aggregated pair table rather than to the raw edges: both inputs are
     already reduced, the kept set is computed from the same ``(entity, member)`` counts, and the
     semi join runs on a table the size of (entities x distinct amounts), whatever strategy it gets.
     """
-    pairs = pair_amounts(edge_counts, amounts, amounts_at_most=amounts_at_most)
+    pairs = pair_amounts(edge_counts, amounts, amounts_at_most=amounts_at_most, by=by)
     if isinstance(threshold, int) and threshold <= 0:
         return pairs
     kept = entities_kept(edge_counts.groupBy("entity").agg(F.sum("m").alias("n")), threshold)
@@ -211,6 +213,19 @@ def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRES
     return group_stats(pairs, ["entity"], "amount", "n_pairs")
 
 
+def cluster_outcomes_by(records: DataFrame, column: str, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
+    """Cluster outcomes split by a column of the row that gives the amount (null is a group of its own).
+
+    The threshold applies to a category's edges over all values of the column.
+    """
+    keys = [F.col("customer_id").alias("member"), F.col("category"), F.col(column), parse_amount("amount").alias("amount")]
+    counts = materialize(records.groupBy(*keys).agg(F.count("*").alias("c")), "purchase-counts")
+    readable = counts.where(non_blank("member") & F.col("amount").isNotNull())
+    amounts = readable.groupBy("member", column, "amount").agg(F.sum("c").alias("k"))
+    pairs = kept_pair_amounts(edge_member_counts(counts), amounts, threshold, amounts_at_most=counts.count(), by=(column,))
+    return group_stats(pairs, ["entity", column], "amount", "n_pairs")
+
+
 def outcomes_from_counts(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD) -> DataFrame:
     """Cluster outcomes from ``(member, category, amount, c)`` purchase counts.
 

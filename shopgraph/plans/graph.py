@@ -132,6 +132,11 @@ def cluster_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.cluster_outcomes(purchase_records(spark, base_dir), DEFAULT_THRESHOLD)
 
 
+def cluster_outcomes_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same per region of the row that gives the amount."""
+    return stats.cluster_outcomes_by(purchase_records(spark, base_dir), "region", DEFAULT_THRESHOLD)
+
+
 def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct customers per category."""
     return approx.approx_distinct_members(_edges(spark, base_dir))
@@ -249,6 +254,11 @@ CLUSTER_OUTCOMES_SQL = (
     f"{_PAIRS} SELECT entity, count(*) AS n, avg(amount::DOUBLE) AS mean, median(amount::DOUBLE) AS median, "
     "min(amount)::DOUBLE AS min, max(amount)::DOUBLE AS max FROM pairs WHERE amount IS NOT NULL GROUP BY entity"
 )
+CLUSTER_OUTCOMES_BY_REGION_SQL = (
+    f"{_PAIRS.replace('SELECT e.entity,', 'SELECT e.entity, r.region,')} "
+    "SELECT entity, region, count(*) AS n, avg(amount::DOUBLE) AS mean, median(amount::DOUBLE) AS median, "
+    "min(amount)::DOUBLE AS min, max(amount)::DOUBLE AS max FROM pairs WHERE amount IS NOT NULL GROUP BY entity, region"
+)
 DAILY_CATEGORY_COUNTS_SQL = (
     "SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, category AS entity, count(*) AS n "
     "FROM purchase_records WHERE category <> '' AND customer_id <> '' GROUP BY 1, 2"

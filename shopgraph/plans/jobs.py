@@ -13,8 +13,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,8 @@ from shopgraph.defaults import (
 )
 from shopgraph.operators import clusters, edges, profiling, ranking, stats
 from shopgraph.operators.edges import DEFAULT_THRESHOLD
+from shopgraph.operators.sizing import materialize
+from shopgraph.plans import profile
 from shopgraph.session import work_dir
 from shopgraph.sources import export_lines, sinks
 from shopgraph.sources.edge_files import saved_edges
@@ -38,7 +38,16 @@ from shopgraph.sources.files import read_text_lines
 from shopgraph.sources.tables import FIELD_COLUMNS, edge_lines, purchase_lines, purchase_records, table_path
 from shopgraph.functions import parse_amount
 
-TYPED_COLUMNS = ["source_file", "line_no", *FIELD_COLUMNS, "amount_value"]
+OUTCOMES_SCHEMA = "entity string, n bigint, mean double, median double, min double, max double"
+
+
+def edge_order() -> list[Column]:
+    """The order of sorted edge files: entity, then member.
+
+    Equal edges give equal lines, so a row hash may part them: it spreads an edge that holds a large share
+    of the rows over several files.
+    """
+    return [F.col("entity"), F.col("member"), F.xxhash64("source_file", "line_no")]
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -66,8 +75,8 @@ def _line_count(spark: SparkSession, name: str, path: str, header: bool = False)
     return counted.select(F.lit(name).alias("output"), "n_rows")
 
 
-def _parquet_count(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.parquet(path).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
+def _row_count(name: str, df: DataFrame) -> DataFrame:
+    return df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
 
 
 def _write_text(df: DataFrame, line: Column, path: str, order_by: list[Column] | None = None) -> None:
@@ -75,20 +84,21 @@ def _write_text(df: DataFrame, line: Column, path: str, order_by: list[Column] |
     out.select(line.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse raw export lines once; write the typed table and the quarantine table as Parquet.
+def ingest_exports(spark: SparkSession, lines: DataFrame, path: str, columns: list[str] = FIELD_COLUMNS,
+                   or_more: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse raw export lines in one pass; returns the typed table and the quarantined lines as written.
 
-    The tokenised lines are kept (memory, then disk) while both tables are written, so each line is
-    parsed once; a lost cached block is simply recomputed from the lines.
+    Both lie under ``path``, in the partitions ``failed=0`` and ``failed=1``. ``columns`` names the fields
+    of the layout; with ``or_more`` lines may hold further fields, which are ignored.
     """
-    tokenized = export_lines.tokenize(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
-    try:
-        export_lines.typed_rows(tokenized).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
-        export_lines.quarantined_lines(tokenized).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        tokenized.unpersist()
-    return typed_path, quarantine_path
+    tokenized = export_lines.tokenize(lines, len(columns), or_more)
+    failed = F.col("reason").isNotNull()
+    rows = tokenized.select("source_file", "line_no", *export_lines.named_fields(columns),
+                            F.when(failed, F.col("line")).alias("line"), "reason", failed.cast("int").alias("failed"))
+    rows.write.mode("overwrite").partitionBy("failed").parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    typed = written.where(F.col("failed") == 0).drop("line", "reason", "failed")
+    return typed, written.where(F.col("failed") == 1).select("source_file", "line_no", "line", "reason")
 
 
 def run_concurrently(writes: list[Callable[[], None]], threads: int = 4) -> None:
@@ -105,19 +115,28 @@ def run_concurrently(writes: list[Callable[[], None]], threads: int = 4) -> None
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the partner export lines into the typed purchase table; malformed lines are quarantined."""
     require_input(spark, table_path(base_dir, "purchase_lines"))
-    typed_path, _ = ingest_exports(spark, purchase_lines(spark, base_dir), work_dir(spark, "csv-ingest"))
-    return spark.read.parquet(typed_path)
+    return ingest_exports(spark, purchase_lines(spark, base_dir), work_dir(spark, "csv-ingest"))[0]
 
 
 def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD) -> dict[str, str]:
-    """Write every table of the cluster analysis of a typed purchase table; returns output paths."""
-    all_edges = edges.edge_list(typed)
-    counts = edges.entity_counts(all_edges)
+    """Write every table of the cluster analysis of a typed purchase table; returns output paths.
+
+    Purchases are counted once per (customer, category, amount). The category counts, both top lists and the
+    outcomes come from those counts; only the edge files read the typed rows again.
+    """
+    purchases = materialize(stats.purchase_counts(typed, amount=F.col("amount_value")), "purchase-counts")
+    links = stats.edge_member_counts(purchases)
+    counts = materialize(links.groupBy("entity").agg(F.sum("m").alias("n")), "entity-counts")
+
+    def top(counted: DataFrame) -> DataFrame:
+        degrees = counted.groupBy("member").agg(F.sum("m").alias("n"))
+        return materialize(ranking.top_degrees(degrees, TOP_MEMBERS), "top-members")
+
+    all_edges = edges.edge_list(typed, keep=("source_file", "line_no"))
     kept_edges = edges.threshold_edges(all_edges, threshold, counts)
     sizes = clusters.cluster_sizes(counts, threshold)
-    overall = ranking.top_members(all_edges, TOP_MEMBERS)
-    in_clusters = ranking.top_members(kept_edges, TOP_MEMBERS)
-    extract = clusters.viz_edges(all_edges, threshold, EXTRACT_SIZE, counts)
+    overall, in_clusters = top(links), top(edges.threshold_edges(links, threshold, counts))
+    extract = materialize(clusters.viz_edges(all_edges, threshold, EXTRACT_SIZE, counts), "extract")
     paths = {name: f"{out_dir}/{name}" for name in (
         "edges", "entity_counts", "entities_kept", "edges_thresholded", "cluster_sizes", "bar_series",
         "top30_overall", "top30_clusters", "diff_top30", "viz_edges", "hub_spoke_layout", "cluster_outcomes",
@@ -126,16 +145,15 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     diff = ranking.symmetric_diff(in_clusters, overall, "member", ("clusters", "overall"))
     layout = clusters.hub_spoke_layout(extract)
     layout_line = tsv(F.col("position").cast("string"), "entity", "node", "kind", F.col("x").cast("string"), F.col("y").cast("string"))
-    outcomes = stats.cluster_outcomes(typed, threshold).withColumnsRenamed(
+    outcomes = stats.outcomes_from_counts(purchases, threshold).withColumnsRenamed(
         dict(zip(["entity", "n", "mean", "median", "min", "max"], OUTCOMES_HEADER))
     )
-    # The longest chain (the pair statistics) is submitted first so the other outputs overlap it.
     run_concurrently([
         partial(sinks.write_tsv, outcomes, paths["cluster_outcomes"], header=True, order_by=[F.col("Category")]),
-        partial(_write_text, all_edges, tsv("entity", "member"), paths["edges"], [F.col("entity"), F.col("member")]),
+        partial(_write_text, all_edges, tsv("entity", "member"), paths["edges"], edge_order()),
         partial(_write_text, counts, tsv("entity", F.col("n").cast("string")), paths["entity_counts"], [F.col("entity")]),
         partial(_write_text, edges.entities_kept(counts, threshold), tsv("entity"), paths["entities_kept"], [F.col("entity")]),
-        partial(_write_text, kept_edges, tsv("entity", "member"), paths["edges_thresholded"], [F.col("entity"), F.col("member")]),
+        partial(_write_text, kept_edges, tsv("entity", "member"), paths["edges_thresholded"], edge_order()),
         partial(_write_text, sizes, tsv("entity", F.col("n").cast("string")), paths["cluster_sizes"], [F.col("n"), F.col("entity")]),
         partial(_write_text, clusters.bar_series(sizes), tsv(F.col("position").cast("string"), "entity", F.col("n").cast("string")),
                 paths["bar_series"], [F.col("position")]),
@@ -148,13 +166,13 @@ def run_cluster_job(spark: SparkSession, typed: DataFrame, out_dir: str, thresho
     return paths
 
 
-def cluster_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def cluster_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD,
+                           columns: list[str] = FIELD_COLUMNS, or_more: bool = False) -> DataFrame:
     """Parse export lines once, write every table of the cluster analysis, report rows per output."""
-    typed_path, quarantine_path = ingest_exports(spark, lines, f"{out_dir}/parsed")
-    paths = run_cluster_job(spark, spark.read.parquet(typed_path), out_dir, threshold)
+    typed, quarantined = ingest_exports(spark, lines, f"{out_dir}/parsed", columns, or_more)
+    paths = run_cluster_job(spark, typed, out_dir, threshold)
     counts = [_line_count(spark, name, path, header=(name == "cluster_outcomes")) for name, path in paths.items()]
-    counts.append(_parquet_count(spark, "quarantine", quarantine_path))
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [*counts, _row_count("quarantine", quarantined)])
 
 
 def cluster_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -165,9 +183,22 @@ def cluster_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 def cluster_job_files(spark: SparkSession, csv_path: str, out_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Cluster analysis of CSV export files (a file or a folder of files)."""
+    """Cluster analysis of CSV export files (a file or a folder of files) with ten or more fields."""
     require_input(spark, csv_path)
-    return cluster_job_from_lines(spark, read_text_lines(spark, csv_path), out_dir, threshold)
+    lines = read_text_lines(spark, csv_path)
+    return cluster_job_from_lines(spark, lines, out_dir, threshold, export_lines.SHARED_COLUMNS, or_more=True)
+
+
+def cluster_job_any_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Cluster analysis of partner exports of any width from ten fields on; returns the written outcomes."""
+    require_input(spark, table_path(base_dir, "purchase_lines"))
+    out_dir = out_dir or work_dir(spark, "cluster-job-any-layout")
+    lines = purchase_lines(spark, base_dir)
+    typed, _ = ingest_exports(spark, lines, f"{out_dir}/parsed", export_lines.SHARED_COLUMNS, or_more=True)
+    paths = run_cluster_job(spark, typed, out_dir, threshold)
+    reader = spark.read.schema(OUTCOMES_SCHEMA).option("sep", "\t").option("lineSep", "\n").option("escape", '"')
+    return reader.option("header", True).csv(paths["cluster_outcomes"])
 
 
 def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -175,33 +206,40 @@ def run_profile_job(spark: SparkSession, typed: DataFrame, lines: DataFrame, out
     names = ("sample", "freq_gender", "freq_region", "freq_category", "top_spenders", "skinny_table",
              "female_count", "non_electronics", "summary")
     paths = {name: f"{out_dir}/{name}" for name in names}
-    records = typed.select(*FIELD_COLUMNS, "source_file", "line_no")
+    records = typed.drop("amount_value")
     report = F.format_string(REPORT_LINE_FORMAT, F.col("n"), F.coalesce(F.col("value"), F.lit("")))
-    spend = records.select("customer_id", parse_amount("amount").alias("amount"))
-    top = ranking.top_rows(spend, "amount", "customer_id", TOP_SPENDERS)
+    spend = typed.select("customer_id", F.col("amount_value").alias("amount"))
+    top = materialize(ranking.top_rows(spend, "amount", "customer_id", TOP_SPENDERS), "top-spenders")
+    columns = ("gender", "region", "category")
+    freqs = frequency_tables(records, columns)
     writes = [
         partial(sinks.write_csv, ranking.sample_rows(records, SAMPLE_SIZE, SAMPLE_SEED), paths["sample"], header=True),
         partial(_write_text, top, csv_line(F.col("customer_id"), F.col("amount")), paths["top_spenders"], [F.col("rank")]),
         partial(sinks.write_csv, profiling.skinny_table(records), paths["skinny_table"], header=False),
         partial(_write_text, profiling.count_matching_lines(lines, MATCH_TEXT), F.col("n").cast("string"), paths["female_count"]),
         partial(_write_text, profiling.exclude_lines(lines, EXCLUDE_TEXT), F.col("line"), paths["non_electronics"]),
-        partial(sinks.write_csv, profiling.summary_report(spark, records, top), paths["summary"], header=True),
+        partial(sinks.write_csv, profiling.summary_report(spark, freqs["gender"], freqs["category"], top), paths["summary"], header=True),
     ]
-    for column in ("gender", "region", "category"):
-        freq = profiling.frequency(records, column)
-        writes.append(partial(_write_text, freq, report, paths[f"freq_{column}"], profiling.frequency_order()))
+    for column in columns:
+        writes.append(partial(_write_text, freqs[column], report, paths[f"freq_{column}"], profiling.frequency_order()))
     run_concurrently(writes)
     return paths
 
 
-def profile_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def frequency_tables(records: DataFrame, columns: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The frequency table of each column, counted in one scan and written once."""
+    counted = materialize(profiling.value_frequencies(records, list(columns)), "frequencies")
+    return {c: counted.where(F.col("column") == c).select("value", "n") for c in columns}
+
+
+def profile_job_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
+                           columns: list[str] = FIELD_COLUMNS, or_more: bool = False) -> DataFrame:
     """Parse export lines once, write every profile output, report rows per output."""
-    typed_path, quarantine_path = ingest_exports(spark, lines, f"{out_dir}/parsed")
-    paths = run_profile_job(spark, spark.read.parquet(typed_path), lines, out_dir)
+    typed, quarantined = ingest_exports(spark, lines, f"{out_dir}/parsed", columns, or_more)
+    paths = run_profile_job(spark, typed, lines, out_dir)
     with_header = {"sample", "summary"}
     counts = [_line_count(spark, name, path, header=name in with_header) for name, path in paths.items()]
-    counts.append(_parquet_count(spark, "quarantine", quarantine_path))
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [*counts, _row_count("quarantine", quarantined)])
 
 
 def profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -212,9 +250,37 @@ def profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def profile_job_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """Profile of CSV export files (a file or a folder of files)."""
+    """Profile of CSV export files (a file or a folder of files) with ten or more fields."""
     require_input(spark, csv_path)
-    return profile_job_from_lines(spark, read_text_lines(spark, csv_path), out_dir)
+    lines = read_text_lines(spark, csv_path)
+    return profile_job_from_lines(spark, lines, out_dir, export_lines.SHARED_COLUMNS, or_more=True)
+
+
+def write_summary_log(records: DataFrame, amount: Column, dataset: str, path: str) -> tuple[DataFrame, int]:
+    """Write the summary of purchase rows as a short text log that opens with its time and dataset.
+
+    Returns the one-row summary and the number of opening lines.
+    """
+    spark = records.sparkSession
+    freqs = frequency_tables(records, ("gender", "category"))
+    spend = records.select("customer_id", amount.alias("amount"))
+    top = ranking.top_rows(spend.na.fill("", "customer_id"), "amount", "customer_id", 1)
+    summary = materialize(profiling.summary_report(spark, freqs["gender"], freqs["category"], top), "summary")
+    opening = [F.concat(F.lit("Time: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")), F.lit(f"Dataset: {dataset}")]
+    _write_text(profiling.summary_lines(summary, opening).coalesce(1), F.col("line"), path)
+    return summary, len(opening)
+
+
+def profile_summary_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary log of partner exports of any width from ten fields on; returns its lines after the opening."""
+    source = table_path(base_dir, "purchase_lines")
+    require_input(spark, source)
+    out_dir = out_dir or work_dir(spark, "profile-summary")
+    lines = purchase_lines(spark, base_dir)
+    typed, _ = ingest_exports(spark, lines, f"{out_dir}/parsed", export_lines.SHARED_COLUMNS, or_more=True)
+    _, opening = write_summary_log(typed, F.col("amount_value"), source, f"{out_dir}/summary.log")
+    written = sinks.read_numbered_lines(spark, f"{out_dir}/summary.log").where(F.col("position") > opening)
+    return written.select((F.col("position") - opening).cast("int").alias("position"), "line")
 
 
 def cluster_size_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -242,8 +308,8 @@ def csv_line(ident: Column, amount: Column) -> Column:
 def edges_tsv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the edge list as sorted headerless TSV and read it back with line positions."""
     path = f"{out_dir or work_dir(spark, 'edges-tsv')}/edges"
-    all_edges = edges.edge_list(purchase_records(spark, base_dir))
-    _write_text(all_edges, sinks.tsv_line("entity", "member"), path, [F.col("entity"), F.col("member")])
+    all_edges = edges.edge_list(purchase_records(spark, base_dir), keep=("source_file", "line_no"))
+    _write_text(all_edges, sinks.tsv_line("entity", "member"), path, edge_order())
     return sinks.read_numbered_lines(spark, path)
 
 
@@ -257,6 +323,13 @@ def top_spenders_csv_export(spark: SparkSession, base_dir: str, out_dir: str | N
     return back.select(F.col("position").cast("int").alias("rank"), "line")
 
 
+def summary_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary of the store exports as text lines; returns it as one row."""
+    path = f"{out_dir or work_dir(spark, 'summary-report')}/summary.log"
+    records = purchase_records(spark, base_dir)
+    return write_summary_log(records, parse_amount("amount"), table_path(base_dir, "purchase_records"), path)[0]
+
+
 def frequency_report_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the gender frequency table as padded ``count value`` lines and read them back."""
     path = f"{out_dir or work_dir(spark, 'frequency-report')}/freq_gender"
@@ -285,3 +358,9 @@ FREQUENCY_REPORT_LINES_SQL = (
     "lpad(CAST(n AS VARCHAR), CAST(greatest(7, length(CAST(n AS VARCHAR))) AS INTEGER), ' ') || ' ' || coalesce(value, '') AS line "
     "FROM (SELECT gender AS value, count(*) AS n FROM purchase_records GROUP BY gender)"
 )
+SUMMARY_REPORT_SQL = (
+    f"WITH g AS ({profile.FREQ_GENDER_SQL} LIMIT 1), c AS ({profile.FREQ_CATEGORY_SQL} LIMIT 1), s AS ({profile.TOP_SPENDERS_SQL}) "
+    "SELECT (SELECT count(*) FROM purchase_records) AS n_records, (SELECT value FROM g) AS top_gender, "
+    "(SELECT n FROM g) AS top_gender_n, (SELECT value FROM c) AS top_category, (SELECT n FROM c) AS top_category_n, "
+    "(SELECT customer_id FROM s WHERE rank = 1) AS top_spender_id, (SELECT amount FROM s WHERE rank = 1) AS top_spender_amount"
+)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopgraph.defaults import BIN_WIDTH, PREVIEW_ROWS, SAMPLE_SEED, SAMPLE_SIZE, TOP_SPENDERS
 from shopgraph.functions import bin_center as bin_center_of
-from shopgraph.functions import parse_amount
+from shopgraph.functions import non_blank, parse_amount
 from shopgraph.operators import cleaning, profiling, ranking, stats
+from shopgraph.operators.sizing import materialize
+from shopgraph.session import work_dir
 from shopgraph.sources.tables import FIELD_COLUMNS, purchase_records
 
 
@@ -85,10 +87,15 @@ def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.sample_rows(purchase_records(spark, base_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
-def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record count, top gender, top category and top spender in one row."""
-    records = purchase_records(spark, base_dir)
-    return profiling.summary_report(spark, records, top_spenders(spark, base_dir))
+def gender_category_association(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly the category bought depends on gender, over the rows that state both."""
+    stated = purchase_records(spark, base_dir).where(non_blank("gender") & non_blank("category"))
+    return profiling.association(materialize(profiling.crosstab_counts(stated, "gender", "category")), "gender", "category")
+
+
+def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per customer with the latest known gender, income and region."""
+    return cleaning.customer_master(purchase_records(spark, base_dir))
 
 
 def bin_center(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,9 +116,11 @@ def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.dedupe_records(purchase_records(spark, base_dir))
 
 
-def quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation failures, one row per failing row and reason."""
-    return cleaning.quarantine_records(purchase_records(spark, base_dir))
+def quarantine_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the validation failures, one row per failing row and reason, and return them as written."""
+    path = f"{out_dir or work_dir(spark, 'quarantine-records')}/quarantine"
+    cleaning.quarantine_records(purchase_records(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def cluster_outcomes_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,11 +163,21 @@ TOP_SPENDERS_PER_CATEGORY_SQL = (
     f"FROM (SELECT category, customer_id, {AMOUNT_SQL} AS amount FROM purchase_records WHERE category IS NOT NULL)) "
     "WHERE rank <= 20"
 )
-SUMMARY_REPORT_SQL = (
-    f"WITH g AS ({FREQ_GENDER_SQL} LIMIT 1), c AS ({FREQ_CATEGORY_SQL} LIMIT 1), s AS ({TOP_SPENDERS_SQL}) "
-    "SELECT (SELECT count(*) FROM purchase_records) AS n_records, (SELECT value FROM g) AS top_gender, "
-    "(SELECT n FROM g) AS top_gender_n, (SELECT value FROM c) AS top_category, (SELECT n FROM c) AS top_category_n, "
-    "(SELECT customer_id FROM s WHERE rank = 1) AS top_spender_id, (SELECT amount FROM s WHERE rank = 1) AS top_spender_amount"
+_LATEST = "arg_max({c}, (received_at, source_file, line_no)) FILTER (WHERE {c} <> '' {also}) AS {c}"
+_STATED = "AND income <> 'NA'"
+CUSTOMER_MASTER_SQL = (
+    f"SELECT customer_id, {_LATEST.format(c='gender', also='')}, {_LATEST.format(c='income', also=_STATED)}, "
+    f"{_LATEST.format(c='region', also='')} FROM purchase_records WHERE customer_id <> '' GROUP BY customer_id"
+)
+GENDER_CATEGORY_ASSOCIATION_SQL = (
+    "WITH t AS (SELECT gender, category FROM purchase_records WHERE gender <> '' AND category <> ''), "
+    "g AS (SELECT gender, count(*) AS r FROM t GROUP BY gender), c AS (SELECT category, count(*) AS k FROM t GROUP BY category), "
+    "o AS (SELECT gender, category, count(*) AS o FROM t GROUP BY ALL), s AS (SELECT count(*) AS n FROM t), "
+    "grid AS (SELECT coalesce(o.o, 0) AS o, g.r * c.k / s.n AS e FROM g CROSS JOIN c CROSS JOIN s "
+    "LEFT JOIN o ON o.gender = g.gender AND o.category = c.category), "
+    "d AS (SELECT (SELECT count(*) FROM g) AS r, (SELECT count(*) FROM c) AS c, (SELECT sum((o - e) ^ 2 / e) FROM grid) AS chi2) "
+    "SELECT n, CASE WHEN n > 0 THEN (r - 1) * (c - 1) END AS dof, chi2, "
+    "CASE WHEN least(r, c) > 1 THEN sqrt(chi2 / (n * (least(r, c) - 1))) END AS cramers_v FROM s, d"
 )
 BIN_CENTER_SQL = (
     f"SELECT source_file, line_no, received_at, {AMOUNT_SQL} AS amount, "
