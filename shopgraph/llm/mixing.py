@@ -13,7 +13,7 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ def _words(rows: DataFrame) -> DataFrame:
                              "symbols": share(r"[^#*$%&|<>!]+"), "capitals": share("[^A-Z]+")})
 
 
+def _vocabulary(training: DataFrame) -> list[str]:
+    """The words that enough training texts hold, most frequent first; at most ``KNOWN_WORDS``."""
+    least = WORD_SHARE * training.count()
+    held = training.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return [r.word for r in held.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+
+
 def _posteriors(rows: DataFrame, labelled: DataFrame, domains: list[str], training_rows: int, scratch: Scratch) -> DataFrame:
     """``rows`` with ``n_tokens`` and one probability column ``p0``, ``p1``, ... per domain."""
     number = F.coalesce(*(F.when(F.col("domain") == d, F.lit(float(k))) for k, d in enumerate(domains)))
@@ -47,8 +54,10 @@ def _posteriors(rows: DataFrame, labelled: DataFrame, domains: list[str], traini
     if len(found) < 2:  # nothing to tell apart: everything is of the one domain seen, or of the first
         only = int(found[0]) if found else 0
         return _words(rows).select(*rows.columns, n_tokens, *(F.lit(float(k == only)).alias(f"p{k}") for k in range(len(domains))))
+    # A vocabulary must not be empty, and no text holds the empty word.
+    vocabulary = _vocabulary(training) or [""]
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=KNOWN_WORDS, minDF=WORD_SHARE, binary=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts", binary=True),
         VectorAssembler(inputCols=["counts", "symbols", "capitals"], outputCol="features"),
         LogisticRegression(family="multinomial", maxIter=60, regParam=1e-3, elasticNetParam=1.0)]).fit(training)
     scored = model.transform(_words(rows)).withColumn("p", vector_to_array("probability"))
