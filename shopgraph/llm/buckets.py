@@ -1,17 +1,18 @@
-"""Components of similar items from shared buckets, without comparing all pairs of a bucket.
+"""Components of similar items from shared buckets.
 
 In each bucket one hub is compared with the other members, so that a round compares at most as many pairs
-as there are entries. The hub is the member that meets most others, the middle of a group of variants. A
-star alone could miss a link between two members that both differ from the hub; therefore buckets whose
-members are still in several components get a new hub in the next round, ``LEAST_ROUNDS`` times at least
-(which compares all pairs of small buckets) and then for as long as a round still confirms links. As similar
-items share many buckets, each with its own hubs, a link that no round tries is very rare.
+as there are entries. The hub is the member that meets most others, the middle of a group of variants. This
+joins most groups cheaply, but a star misses a link between two members that both differ from the hub.
+After ``STAR_ROUNDS`` rounds, each with new hubs, the buckets whose members are still in several components
+are therefore compared in full: their members are dealt over blocks, and every pair of blocks is one piece
+of work, so that no task holds a whole large bucket and no pair becomes a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from shopgraph.llm.components import components
 from shopgraph.operators.sizing import semi_join_checked
 from shopgraph.session import Scratch
 
-LEAST_ROUNDS = 3
+STAR_ROUNDS = 3
+# Members of a large bucket, and bytes of their values, that a block has on average at most.
+BLOCK_ITEMS, BLOCK_BYTES = 512, 16 << 20
 # Ids, of eight bytes each, that are broadcast at most.
 SENT_IDS = 2_000_000
 
@@ -40,12 +43,48 @@ def rows_of(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return semi_join_checked(rows, entries.select("id"), ["id"], SENT_IDS)
 
 
+def links_left(entries: DataFrame, values: DataFrame, similar: Callable[[bytes, bytes], bool],
+               candidates: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
+    """Links ``(a, b)`` that join all similar items of a bucket which are in different components so far."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, part, component = (table.column(c).to_numpy().copy() for c in ("id", "part", "component"))
+        values, found = table.column("value").to_pylist(), []
+        across = table.column("low")[0] != table.column("high")[0]
+        maybe = candidates(values)
+        for i in range(len(ids) - 1):
+            others = component[i + 1:] != component[i]
+            if across:  # pairs within a block are compared where the block meets itself
+                others &= part[i + 1:] != part[i]
+            if not others.any():
+                continue
+            for j in np.flatnonzero(others & maybe(i)[i + 1:]) + i + 1:
+                if component[i] != component[j] and similar(values[i], values[j]):
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    sizes = entries.join(values.select("id", F.octet_length("value").alias("bytes")), "id").groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("digest1"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("digest2"))
+    # Of buckets with the same members one is enough.
+    sizes = sizes.groupBy("n", "bytes", "digest1", "digest2").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.ceil(F.greatest(F.col("n") / BLOCK_ITEMS, F.col("bytes") / BLOCK_BYTES, F.lit(1.0))).alias("parts"))
+    dealt = entries.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return dealt.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                        "part", "id", "component").join(values, "id").groupBy("bucket", "low", "high").applyInArrow(
+                            compare, "a long, b long")
+
+
 def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[[bytes, bytes], bool],
-                       scratch: Scratch) -> DataFrame:
+                       candidates: Callable[[list[bytes]], Callable[[int], np.ndarray]], scratch: Scratch) -> DataFrame:
     """``(id, component)`` of all items that are similar to another one; the component is its smallest id.
 
     ``entries`` comes from ``shared_entries``; ``values`` has the ``value`` (binary) of each of its ids, and
-    ``similar`` compares two of them. Links are found only between items that share a bucket.
+    ``similar`` compares two of them. ``candidates`` prepares a list of values for a quick test: it returns a
+    function that marks, for the value at a place, all values that may be similar to it. Items that share a
+    bucket and are similar are always in one component; items without a common bucket are not compared.
     """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,17 +97,16 @@ def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[
     entries = entries.withColumn("component", F.col("id"))
     links = labels = entries.sparkSession.createDataFrame([], "a long, b long")
     labels = labels.toDF("id", "component")
-    rounds, confirmed = 0, True
-    while (confirmed or rounds < LEAST_ROUNDS) and not entries.isEmpty():
-        rounds += 1
+    for _ in range(STAR_ROUNDS):
+        if entries.isEmpty():
+            return labels
         hubs = scratch.write(entries.groupBy("bucket").agg(F.max_by(
             F.struct("id", "component"), F.struct("weight", -F.col("id"))).alias("hub")).select("bucket", "hub.*"))
         pairs = entries.alias("s").join(hubs.alias("h"), "bucket").where("s.component <> h.component").select(
             F.least("s.id", "h.id").alias("a"), F.greatest("s.id", "h.id").alias("b")).distinct()
         found = scratch.write(pairs.join(value_of("b"), "b").join(value_of("a"), "a").select(
             "a", "b", "a_value", "b_value").mapInArrow(confirm, "a long, b long"))
-        confirmed = not found.isEmpty()
-        if confirmed:
+        if not found.isEmpty():
             links = links.union(found)
             labels = components(links, scratch)
         # A hub has now met its whole bucket; a bucket within one component holds no news.
@@ -77,4 +115,5 @@ def similar_components(entries: DataFrame, values: DataFrame, similar: Callable[
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low <> high").select("bucket")
         entries = scratch.write(left.join(mixed, "bucket", "left_semi"))
-    return labels
+    found = scratch.write(links_left(entries, values, similar, candidates))
+    return labels if found.isEmpty() else components(links.union(found), scratch)

@@ -8,7 +8,7 @@ meet are compared by an edit distance that keeps only the band of cells within k
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,12 @@ def within_edits(left: str, right: str, k: int) -> bool:
     return distance <= k
 
 
+def same_letters(lines: list[bytes], k: int) -> Callable[[int], np.ndarray]:
+    """A quick test for lines within ``k`` edits of one of them: an edit changes at most two byte counts by one."""
+    counts = np.stack([np.bincount(np.frombuffer(line, np.uint8) & 31, minlength=32) for line in lines]).astype(np.int32)
+    return lambda i: np.abs(counts - counts[i]).sum(axis=1) <= 2 * k
+
+
 def segment_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray, k: int) -> np.ndarray:
     """Bucket keys of lines, one row per line: a hash of segment length, number, line length and substring.
 
@@ -124,7 +130,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     entries = shared_entries(known.mapInArrow(keys, "bucket long, id long"), scratch)
     values = scratch.write(rows_of(known.mapInArrow(bodies, "id long, value binary"), entries).dropDuplicates(["id"]))
     similar = lambda a, b: within_edits(bytes(a).decode("latin-1"), bytes(b).decode("latin-1"), max_edits)
-    classes = similar_components(entries, values, similar, scratch).withColumnRenamed("id", "line")
+    classes = similar_components(
+        entries, values, similar, lambda lines: same_letters(lines, max_edits), scratch).withColumnRenamed("id", "line")
     # A line's class is its component, or the line itself; the first place of a class is found by partial minima.
     classed = scratch.write(found.join(classes, "line", "left").select(F.coalesce("component", "line").alias("line"), "id", "start"))
     firsts = classed.groupBy("line").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")

@@ -3,13 +3,12 @@
 Each text is reduced to its distinct word shingles, hashed once. The hash range is cut into bins, each bin
 keeps its smallest hash, and an empty bin borrows from the bin that a universal hash of its own number
 points to (optimal densification). Bands of bins name buckets, and documents that share a bucket are
-compared by stars: one hub against the others (see ``buckets``). Links are confirmed on the full shingle
-sets.
+compared (see ``buckets``). Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +104,23 @@ def _similar(left: bytes, right: bytes, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
+def _similar_sets(sets: list[bytes], percent: int) -> Callable[[int], np.ndarray]:
+    """For one of some sets, which of them have at least this Jaccard similarity to it."""
+    sizes = np.array([len(x) // 8 for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    shingle = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)[1]
+    chosen = np.zeros(len(shingle), bool)
+
+    def similar_to(i: int) -> np.ndarray:
+        own = shingle[starts[i]:starts[i] + sizes[i]]
+        chosen[own] = True
+        common = np.add.reduceat(chosen[shingle], starts, dtype=np.int64)
+        chosen[own] = False
+        return 100 * common >= percent * (sizes + sizes[i] - common)
+
+    return similar_to
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id", shingle_words: int = 5,
                     similarity_percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -129,7 +145,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     entries = shared_entries(classes.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket")), scratch)
     sets = scratch.write(rows_of(texts, entries).mapInArrow(
         lambda batches: _sets(batches, shingle_words), "id long, value binary").dropDuplicates(["id"]))
-    labels = similar_components(entries, sets, lambda a, b: _similar(a, b, similarity_percent), scratch)
+    labels = similar_components(entries, sets, lambda a, b: _similar(a, b, similarity_percent),
+                                lambda values: _similar_sets(values, similarity_percent), scratch)
     grouped = classes.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     joined = sketches.drop("buckets").join(grouped, same, "left").withColumn(

@@ -65,6 +65,20 @@ def test_near_duplicates_equal_all_pairs(corpus, size, percent):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_similar_documents_of_one_template(spark):
+    """Documents at similarity 0.84 to each other, of which one pair per template is at 0.87."""
+    texts, pairs = [], {}
+    for t in range(6):
+        template = " ".join(f"t{t}x{i}" for i in range(210))
+        own = [[f"d{t}x{i}x{k}" for k in range(20)] for i in range(70)]
+        own[50][:4] = own[20][:4]
+        pairs[len(texts) + 50] = len(texts) + 20
+        texts += [f"{template} {' '.join(words)}" for words in own]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    got = near_duplicates(docs, shingle_words=1, similarity_percent=85).where("not kept").collect()
+    assert {r.doc_id: r.component_id for r in got} == pairs
+
+
 def test_bit_parallel_distances():
     pick = random.Random(1)
     for _ in range(3000):
@@ -88,6 +102,21 @@ def test_repeated_lines(spark):
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_close_lines_with_a_common_opening(spark):
+    """Both edits lie outside of the opening, the only segment that the two lines share with each other."""
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    texts, pairs = [], {}
+    for _ in range(6):
+        opening = letters(20)
+        lines = [opening + letters(40) for _ in range(60)]
+        lines.append(lines[30][:30] + "#" + lines[30][31:50] + "#" + lines[30][51:])
+        pairs[len(texts) + 60] = len(texts) + 30
+        texts += lines
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.dropped[0].first_id for r in repeated_lines(docs).where("n_dropped > 0").collect()} == pairs
+
+
 def test_leaks(spark):
     items = ["the quick brown fox jumps over the lazy dog while seven wizards watch from a tall stone tower", "short item", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
