@@ -38,6 +38,22 @@ def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
     return lambda text: F.length(_digits(text)).between(low, high)
 
 
+# Characters of an account number by the country that it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers end at their country's length, whatever follows; those of other countries at the last capital or digit."""
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items()]
+    other = f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -64,9 +80,9 @@ KINDS = (
          lambda text: F.when(_digit_count(13, 19)(text), luhn(_digits(text))).otherwise(False),
          0.7, "card|visa|credit|debit|carte|tarjeta|karte"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "\\+[0-9]", _digit_count(9, 15), 0.6, "phone|call|mobile|fax|tel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", _account_pattern(), "[A-Z]{2}[0-9]{2}",
          lambda text: mod_97(F.replace(text, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|konto|compte|cuenta"),
-    Kind("secret", r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["'][^"'\s]{8,256}["']""",
+    Kind("secret", r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key)["']?\s{0,3}[:=]\s{0,3}["'][^"'\s]{8,}+["']""",
          "[:=]", lambda text: F.lit(True), 0.8, "token|secret|key|password"),
 )
 # Characters before a match in which context words count, and what they add to the score.

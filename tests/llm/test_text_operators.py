@@ -72,6 +72,15 @@ def test_personal_data_matches_plain_patterns(docs):
     assert accounts == ["GB82WEST12345698765432"]
 
 
+def test_long_secrets_and_accounts_before_capitals(spark):
+    # Made up for the test: the token opens nothing, the account is the usual example number.
+    token, account = "eyJ" + "aB3_" * 200 + ".x-y", "DE89 3704 0044 0532 0130 00"
+    docs = spark.createDataFrame([(1, f'token = "{token}"'), (2, f"IBAN {account} BIC COBADEFFXXX"), (3, f"{account}1")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: [(d.kind, d.text) for d in r.found if d.kind in ("iban", "secret")] for r in find_personal_data(docs).collect()}
+    assert got == {1: [("secret", f'token = "{token}"')], 2: [("iban", account)], 3: []}
+
+
 def test_quality_figures(docs):
     word = re.compile("[^\x20\x09-\x0D]+")
     rows = judge_quality(docs).collect()
