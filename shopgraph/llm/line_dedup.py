@@ -86,19 +86,20 @@ def segment_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray, k: int) ->
     return np.stack(keys, axis=1)
 
 
-def _lines(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray, np.ndarray, np.ndarray]]:
+def _lines(batches: Iterator[pa.RecordBatch], min_bytes: int = 1) -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray, np.ndarray, np.ndarray]]:
     for batch, texts in pieces(batches, "text"):
         starts, ends = texts.spans(texts.data == 0x0A)
-        long = ends - starts >= min_bytes
-        yield batch, texts, starts[long], ends[long], texts.hashes(starts[long], ends[long]).view(np.int64)
+        words = texts.words()[0]
+        taken = (ends - starts >= min_bytes) & (np.searchsorted(words, starts) < np.searchsorted(words, ends))
+        yield batch, texts, starts[taken], ends[taken], texts.hashes(starts[taken], ends[taken]).view(np.int64)
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id", max_edits: int = 2, min_bytes: int = 32) -> DataFrame:
     """One row per document: id, ``n_lines`` compared, ``n_dropped``, and ``dropped`` (``start``, ``first_id``).
 
-    Lines of at least ``min_bytes`` UTF-8 bytes take part; shorter ones recur in honest prose. Lines that are
-    linked by steps of at most ``max_edits`` edits (of bytes, so that an accented letter may count twice) form
-    a class. Its first line, by document id and place, stays, and every other one is listed in ``dropped``
+    All lines but blank ones take part. Lines of at least ``min_bytes`` UTF-8 bytes that are linked by steps of
+    at most ``max_edits`` edits (of bytes, so that an accented letter may count twice) form a class; shorter
+    lines, where a few edits make another word, form one only with their exact repeats. Its first line, by document id and place, stays, and every other one is listed in ``dropped``
     with the byte where it starts and the document that holds the first. Null and empty texts have no lines.
     Rows with a null id are not compared and drop nothing; rows that repeat an id count as one document's text.
     """
@@ -107,7 +108,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     known = rows.where("id is not null")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts, starts, _, lines in _lines(batches, min_bytes):
+        for batch, texts, starts, _, lines in _lines(batches):
             owner = texts.owner(starts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lines), batch.column(0).take(pa.array(owner)), pa.array(starts - texts.offsets[owner])],

@@ -92,12 +92,12 @@ def test_bit_parallel_distances():
 
 def test_repeated_lines(spark):
     line = "a line that several documents have in common"
-    texts = [f"{line}\nsomething only the first one says here", "short\nshort", f"own words of the third document\n{line}!",
+    texts = [f"{line}\nsomething only the first one says here", "short\nshort\n \n \nshirt", f"own words of the third document\n{line}!",
              line.replace("several", "severol") + f"\n{line}", None, "", line.replace("documents", "pages and books")]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)] + [(None, line, "x", "y")], SCHEMA)
     got = {r.doc_id: (r.n_lines, [tuple(d) for d in r.dropped]) for r in repeated_lines(docs).collect()}
     start = len("own words of the third document\n")
-    assert got == {0: (2, []), 1: (0, []), 2: (1, [(start, 0)]),
+    assert got == {0: (2, []), 1: (3, [(6, 1)]), 2: (2, [(start, 0)]),
                    3: (2, [(0, 0), (len(line) + 1, 0)]), 4: (0, []), 5: (0, []), 6: (1, []), None: (0, [])}
     assert repeated_lines(docs.limit(0)).count() == 0
 
