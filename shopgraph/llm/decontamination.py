@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopgraph.llm.textbytes import Texts, pieces, windows
 from shopgraph.session import Scratch
 
-# Words of a piece that are looked up; items are never cut into shorter pieces.
+# Words of a piece that are looked up at most; pieces of short items have fewer.
 ANCHOR_WORDS = 5
 # Characters of benchmark text that are searched for at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 8 << 20
@@ -75,15 +75,15 @@ class Items:
             n = len(words)
             if not n:
                 continue
-            budget = max(0, min(math.floor(error_share * n), n // ANCHOR_WORDS - 1))
+            budget = min(math.floor(error_share * n), n - 1)
             places: dict[int, int] = {}
             for i, word in enumerate(words.tolist()):
                 places[word] = places.get(word, 0) | 1 << i
-            size = min(n, ANCHOR_WORDS)
-            keys, _ = windows(words, np.zeros(n, np.int64), size)
             for piece in range(budget + 1):
-                offset = piece * n // (budget + 1)
-                found.setdefault(size, []).append((int(keys[offset]), len(out.ids), offset))
+                offset, end = piece * n // (budget + 1), (piece + 1) * n // (budget + 1)
+                size = min(end - offset, ANCHOR_WORDS)
+                key = windows(words[offset:offset + size], np.zeros(size, np.int64), size)[0][0]
+                found.setdefault(size, []).append((int(key), len(out.ids), offset))
             for column, value in zip((out.ids, out.lengths, out.budgets, out.patterns), (item, n, budget, places), strict=True):
                 column.append(value)
         for size, rows in found.items():
@@ -128,8 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col
     """One row per document and benchmark item that it contains: ids, ``edits`` and ``end_word``.
 
     An item is found when some run of the document's words is within ``error_share`` of the item's length
-    in word edits; pieces have five words at least, so shorter items must appear unchanged. ``end_word``
-    counts the document's words up to the end of the best match. Null and empty texts and items match
+    in word edits, rounded down, so items of few words must appear unchanged. ``end_word`` counts the document's words up to the end of the best match. Null and empty texts and items match
     nothing. Repeated rows are searched one by one; an empty table on either side gives no rows.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "leaks")

@@ -128,6 +128,15 @@ def test_leaks(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_of_short_items_with_a_changed_word(spark):
+    items = ["which river flows through the old capital", "name the three largest lakes that lie north of the long wall and their depth"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [items[0].replace("flows", "runs"), items[0].replace("flows through", "runs past"),
+             items[1].replace("largest", "biggest").replace("long", "great")]
+    docs = spark.createDataFrame([(i, f"so {t} then", "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert {(r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect()} == {(0, 0, 1), (2, 1, 2)}
+
+
 def test_elias_fano_round_trip():
     pick = np.random.default_rng(2)
     for n, top in [(0, 1), (1, 1), (1, 1 << 40), (1000, 3), (5000, 1 << 33)]:
