@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgraph.llm.collocations import find_collocations
 from shopgraph.llm.decontamination import find_leaks
 from shopgraph.llm.licenses import scan_licenses
 from shopgraph.llm.line_dedup import repeated_lines
@@ -54,8 +55,8 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, similarity_percent=85)
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,3 +104,8 @@ def mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return main_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return find_collocations(read_table(spark, base_dir, "documents"))
