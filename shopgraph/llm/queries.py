@@ -82,7 +82,8 @@ def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
-                        F.sha2(listed(of(*COUNTED_KINDS)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+                        F.sha2(listed(of(*COUNTED_KINDS)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+                        (F.size("found") > 0).alias("has_personal_data"))
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
