@@ -1,7 +1,7 @@
 """Approximate answers with stated error bounds, for when an exact answer costs a full shuffle.
 
-* Distinct customers per category: HyperLogLog++ (``approx_count_distinct``) at 1% relative standard
-  deviation, comfortably inside a 5% bound.
+* Distinct customers per category: a theta sketch, which is exact up to its number of entries and beyond
+  them has a relative standard deviation of 0.8%, comfortably inside a 5% bound.
 * Most frequent customers: Spark's ``approx_top_k``, a mergeable summary of a bounded number of counters
   per task instead of one shuffled row per distinct member. Counts are exact while the distinct members
   fit in the counters.
@@ -19,11 +19,14 @@ from shopgraph.operators.stats import null_safe_join, edge_outcomes, weighted_me
 
 # Members that a summary tracks at once.
 MOST_COUNTERS = 10_000
+# Distinct members that a sketch counts exactly, as a power of two.
+LOG2_ENTRIES = 14
 
 
-def approx_distinct_members(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_members(edges: DataFrame, log2_entries: int = LOG2_ENTRIES) -> DataFrame:
     """Approximate distinct members per entity: ``entity, approx_customers``."""
-    return edges.groupBy("entity").agg(F.approx_count_distinct("member", rsd).cast("bigint").alias("approx_customers"))
+    sketch = F.theta_sketch_agg("member", log2_entries)
+    return edges.groupBy("entity").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_customers"))
 
 
 def approx_top_members(edges: DataFrame, top: int = 30, counters: int = MOST_COUNTERS) -> DataFrame:

@@ -17,12 +17,15 @@ from shopgraph.operators.sizing import semi_join_checked
 DEFAULT_THRESHOLD = SUPPORT_THRESHOLD
 
 
-def edge_list(df: DataFrame, entity: str = "category", member: str = "customer_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def edge_list(df: DataFrame, entity: str = "category", member: str = "customer_id", keep: tuple[str, ...] = (),
+              empty_entities: bool = False) -> DataFrame:
     """One ``(entity, member)`` edge per row whose two ends are non-null and non-empty; repeats kept.
 
-    ``keep`` names columns of the row that stay beside the edge.
+    ``keep`` names columns of the row that stay beside the edge; with ``empty_entities`` empty text is an
+    entity like any other.
     """
-    return df.where(non_blank(entity) & non_blank(member)).select(
+    named = F.col(entity).isNotNull() if empty_entities else non_blank(entity)
+    return df.where(named & non_blank(member)).select(
         F.col(entity).alias("entity"), F.col(member).alias("member"), *keep
     )
 

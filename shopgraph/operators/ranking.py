@@ -9,6 +9,8 @@ the k survivors are numbered.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,40 +83,31 @@ def symmetric_diff(left: DataFrame, right: DataFrame, key: str, labels: tuple[st
     )
 
 
+# Rows are dealt to this many buckets to find the drawn ones; also the most counts that reach the driver.
+SAMPLE_BUCKETS = 1 << 16
+
+
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement; same seed, same rows.
 
-    Every input row gets an independent exponential key and the ``n`` smallest keys win. Keys come
-    from the seed and a 128-bit fingerprint of the row's content, so the draw does not depend on
-    partitioning. Identical rows are counted by fingerprint (only two longs per distinct row cross
-    the network, combined map-side), and for a row present ``c`` times the smallest ``min(c, n)`` of
-    its ``c`` keys are generated directly as exponential order statistics
-    (``key_j = sum_{i<=j} E_i / (c - i + 1)``), so a heavily repeated row never costs ``c`` rows of
-    work. A second pass fetches one representative of each drawn fingerprint - at most ``n`` of
-    them, so that key set is broadcast - and repeats it as often as it was drawn.
+    All rows have a place in an order that only the seed and their content decide: by a hash bucket, then by
+    content. The seed draws ``n`` of these places. Counting the buckets tells which of them hold drawn places;
+    only their rows, a small share of a large table, are grouped and ranked. Identical rows are one group with
+    as many places as there are copies, so a heavily repeated row costs one row of work per task.
     """
     cols = df.columns
-    content = [F.col(c) for c in cols]
-    nulls = F.array(*(c.isNull() for c in content))  # the hash itself skips nulls, wherever they stand
-    fingerprinted = df.withColumns({"_h1": F.xxhash64(F.lit(seed), F.lit("a"), nulls, *content),
-                                    "_h2": F.xxhash64(F.lit(seed), F.lit("b"), nulls, *content)})
-    counted = fingerprinted.groupBy("_h1", "_h2").agg(F.count("*").alias("_c"))
-    base = F.xxhash64(F.col("_h1"), F.col("_h2"))
-    draws = F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int"))
-
-    def unit(i: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(base, i), 11)
-        return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-
-    steps = F.transform(draws, lambda i: -F.log(unit(i)) / (F.col("_c") - i + F.lit(1)).cast("double"))
-    keys = F.aggregate(
-        steps,
-        F.array().cast("array<double>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)),
-    )
-    drawn = counted.select("_h1", "_h2", F.explode(keys).alias("_key")).orderBy("_key").limit(n)
-    picks = drawn.groupBy("_h1", "_h2").agg(F.count("*").alias("_s"))
-    chosen = fingerprinted.join(F.broadcast(picks), ["_h1", "_h2"])
-    representative = chosen.groupBy("_h1", "_h2", "_s").agg(F.first(F.struct(*content)).alias("_row"))
-    repeated = representative.select(F.explode(F.array_repeat(F.col("_row"), F.col("_s").cast("int"))).alias("_row"))
-    return repeated.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    nulls = F.array(*(F.col(c).isNull() for c in cols))  # the hash itself skips nulls, wherever they stand
+    placed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), nulls, *cols), F.lit(SAMPLE_BUCKETS)).cast("int"))
+    sizes = sorted(placed.groupBy("_bucket").count().collect())
+    places = iter(sorted(random.Random(seed).sample(range(total := sum(size for _, size in sizes)), min(n, total))))
+    drawn, before, place = [], 0, next(places, None)
+    for bucket, size in sizes:
+        while place is not None and place < before + size:
+            drawn.append((bucket, place - before))
+            place = next(places, None)
+        before += size
+    picks = F.broadcast(df.sparkSession.createDataFrame(drawn, "_bucket int, _place long"))  # n rows
+    groups = placed.join(picks, "_bucket", "left_semi").groupBy("_bucket", *cols).agg(F.count("*").alias("_copies"))
+    upto = F.sum("_copies").over(Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0))
+    inside = (F.col("_place") < F.col("_upto")) & (F.col("_place") >= F.col("_upto") - F.col("_copies"))
+    return groups.withColumn("_upto", upto).join(picks, "_bucket").where(inside).select(*cols)

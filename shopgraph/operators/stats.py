@@ -157,10 +157,10 @@ def member_amounts(counts: DataFrame) -> DataFrame:
     return counts.where(non_blank("member")).groupBy("member", "amount").agg(F.sum("c").alias("k"))
 
 
-def edge_member_counts(counts: DataFrame) -> DataFrame:
-    """Edges per ``(entity, member)`` from purchase counts (both ends non-empty)."""
-    edges = counts.where(non_blank("category") & non_blank("member"))
-    return edges.groupBy(F.col("category").alias("entity"), "member").agg(F.sum("c").alias("m"))
+def edge_member_counts(counts: DataFrame, empty_entities: bool = False) -> DataFrame:
+    """Edges per ``(entity, member)`` from purchase counts (both ends non-empty, or only the member)."""
+    named = F.col("category").isNotNull() if empty_entities else non_blank("category")
+    return counts.where(named & non_blank("member")).groupBy(F.col("category").alias("entity"), "member").agg(F.sum("c").alias("m"))
 
 
 def pair_amounts(edge_counts: DataFrame, amounts: DataFrame, hot_rows: int = HOT_KEY_ROWS,
@@ -192,24 +192,27 @@ def kept_pair_amounts(edge_counts: DataFrame, amounts: DataFrame, threshold: int
     return pairs.join(kept, "entity", "left_semi")
 
 
-def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
+def edge_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None,
+                  empty_entities: bool = False) -> DataFrame:
     """Multiset of (kept category, amount) over customer-joined pairs as ``entity, amount, n_pairs``.
 
     ``amount`` defaults to the parsed ``amount`` text column.
     """
     counts = materialize(purchase_counts(records, amount=amount), "purchase-counts")
     # The written table's row count comes from Parquet footers; it bounds the amounts per customer.
-    return outcome_pairs(counts, threshold, counts_at_most=counts.count())
+    return outcome_pairs(counts, threshold, counts.count(), empty_entities)
 
 
-def outcome_pairs(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, counts_at_most: int | None = None) -> DataFrame:
+def outcome_pairs(counts: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, counts_at_most: int | None = None,
+                  empty_entities: bool = False) -> DataFrame:
     """Kept pair multiset from ``(member, category, amount, c)`` purchase counts."""
-    return kept_pair_amounts(edge_member_counts(counts), member_amounts(counts), threshold, amounts_at_most=counts_at_most)
+    return kept_pair_amounts(edge_member_counts(counts, empty_entities), member_amounts(counts), threshold, amounts_at_most=counts_at_most)
 
 
-def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None) -> DataFrame:
+def cluster_outcomes(records: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, amount: Column | None = None,
+                     empty_entities: bool = False) -> DataFrame:
     """Per kept category: n, mean, exact median, min and max amount over customer-joined pairs."""
-    pairs = edge_outcomes(records, threshold, amount).where(F.col("amount").isNotNull())
+    pairs = edge_outcomes(records, threshold, amount, empty_entities).where(F.col("amount").isNotNull())
     return group_stats(pairs, ["entity"], "amount", "n_pairs")
 
 

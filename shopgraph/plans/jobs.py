@@ -36,7 +36,7 @@ from shopgraph.sources import export_lines, sinks
 from shopgraph.sources.edge_files import saved_edges
 from shopgraph.sources.files import read_text_lines
 from shopgraph.sources.tables import FIELD_COLUMNS, edge_lines, purchase_lines, purchase_records, table_path
-from shopgraph.functions import parse_amount
+from shopgraph.functions import as_column, parse_amount
 
 OUTCOMES_SCHEMA = "entity string, n bigint, mean double, median double, min double, max double"
 
@@ -256,15 +256,15 @@ def profile_job_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataF
     return profile_job_from_lines(spark, lines, out_dir, export_lines.SHARED_COLUMNS, or_more=True)
 
 
-def write_summary_log(records: DataFrame, amount: Column, dataset: str, path: str) -> tuple[DataFrame, int]:
+def write_summary_log(records: DataFrame, amount: Column, dataset: str, path: str, customer: Column | str = "customer_id") -> tuple[DataFrame, int]:
     """Write the summary of purchase rows as a short text log that opens with its time and dataset.
 
-    Returns the one-row summary and the number of opening lines.
+    ``customer`` is the id that the top spender is ranked and named by. Returns the one-row summary and the number of opening lines.
     """
     spark = records.sparkSession
     freqs = frequency_tables(records, ("gender", "category"))
-    spend = records.select("customer_id", amount.alias("amount"))
-    top = ranking.top_rows(spend.na.fill("", "customer_id"), "amount", "customer_id", 1)
+    spend = records.select(as_column(customer).alias("customer_id"), amount.alias("amount"))
+    top = ranking.top_rows(spend, "amount", "customer_id", 1)
     summary = materialize(profiling.summary_report(spark, freqs["gender"], freqs["category"], top), "summary")
     opening = [F.concat(F.lit("Time: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")), F.lit(f"Dataset: {dataset}")]
     _write_text(profiling.summary_lines(summary, opening).coalesce(1), F.col("line"), path)
@@ -278,7 +278,7 @@ def profile_summary_log(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "profile-summary")
     lines = purchase_lines(spark, base_dir)
     typed, _ = ingest_exports(spark, lines, f"{out_dir}/parsed", export_lines.SHARED_COLUMNS, or_more=True)
-    _, opening = write_summary_log(typed, F.col("amount_value"), source, f"{out_dir}/summary.log")
+    _, opening = write_summary_log(typed, F.col("amount_value"), source, f"{out_dir}/summary.log", F.coalesce("customer_id", F.lit("")))
     written = sinks.read_numbered_lines(spark, f"{out_dir}/summary.log").where(F.col("position") > opening)
     return written.select((F.col("position") - opening).cast("int").alias("position"), "line")
 

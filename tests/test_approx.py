@@ -39,6 +39,12 @@ def test_distinct_customers_within_five_percent(spark, all_edges):
         assert abs(got[entity] - n) <= 0.05 * n
 
 
+def test_small_categories_are_counted_exactly(spark):
+    small = spark.range(3000).selectExpr("id AS c", "explode(sequence(0, id % 19)) AS m", "explode(array(1, 2)) AS copy")
+    edges_of = small.selectExpr("concat('c', c) AS entity", "concat(c, '-', m) AS member")
+    assert {r.approx_customers - int(r.entity[1:]) % 19 for r in approx.approx_distinct_members(edges_of).collect()} == {1}
+
+
 def test_approx_median_rank_error(spark, data_root):
     records = purchase_records(spark, f"{data_root}/sf0.001")
     got = approx.approx_cluster_median(records, threshold=50).collect()

@@ -6,6 +6,8 @@ from datetime import datetime
 from decimal import Decimal
 
 from shopgraph.plans import exports, jobs
+from shopgraph.sources.sinks import read_numbered_lines
+from shopgraph.sources.tables import FIELD_COLUMNS
 
 HEADER = "id,age,gender,income,note,region,tier,often,amount,category"
 # Made-up exports for the test: ten and thirteen fields, a short line, an unclosed quote, a repeated amount.
@@ -74,3 +76,26 @@ def test_one_dominant_edge_is_spread_over_sorted_files(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(f.startswith("part-") for f in os.listdir(f"{scratch_dir}/out/edges")) > 4
+
+
+def test_summary_keeps_a_null_top_spender(spark, scratch_dir):
+    columns = [f"CAST(null AS string) AS {c}" for c in FIELD_COLUMNS if c not in ("customer_id", "amount")]
+    rows = spark.createDataFrame([(None, "9.50"), ("7", "3")], "customer_id string, amount string").selectExpr("*", *columns)
+    rows.write.parquet(f"{scratch_dir}/purchase_records.parquet")
+    row = jobs.summary_report(spark, scratch_dir, f"{scratch_dir}/out").first()
+    assert (row.n_records, row.top_spender_id, str(row.top_spender_amount)) == (2, None, "9.50")
+    # With equal amounts a known customer comes first.
+    rows.unionByName(rows.where("customer_id = '7'").selectExpr("'8' AS customer_id", "'9.50' AS amount", *rows.columns[2:])).write.parquet(
+        f"{scratch_dir}/more/purchase_records.parquet")
+    assert jobs.summary_report(spark, f"{scratch_dir}/more", f"{scratch_dir}/out").first().top_spender_id == "8"
+
+
+def test_reading_back_sorts_no_lines(spark, scratch_dir):
+    spark.range(5000).selectExpr("lpad(id, 5, '0') AS value").repartitionByRange(7, "value").sortWithinPartitions("value").write.text(f"{scratch_dir}/lines")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        back = read_numbered_lines(spark, f"{scratch_dir}/lines")
+        assert all(r.position == int(r.line) + 1 for r in back.collect())
+        assert "rangepartitioning" not in back._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -62,3 +62,10 @@ def test_sample_keeps_rows_apart_that_differ_in_where_a_null_stands(spark):
     rows = [(None, "a"), ("a", None), (None, None), ("a", "a")]
     drawn = sample_rows(spark.createDataFrame(rows, "x string, y string"), 4).collect()
     assert sorted(map(str, map(tuple, drawn))) == sorted(map(str, rows))
+
+
+def test_every_row_is_equally_likely(spark):
+    rows = spark.range(40).selectExpr("least(id, 30) AS id")  # the last ten rows are equal
+    drawn = collections.Counter(r.id for seed in range(30) for r in ranking.sample_rows(rows, 8, seed).collect())
+    assert sum(drawn.values()) == 240
+    assert all(drawn[i] <= 18 for i in range(30)) and 35 <= drawn[30] <= 85
