@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopgraph.functions import non_blank, parse_amount
 from shopgraph.operators.cleaning import dedupe_records
+from shopgraph.operators.sizing import materialize
+from shopgraph.operators.spelling import replace_spellings, unified_spellings
 from shopgraph.plans.jobs import ingest_exports, require_input
 from shopgraph.session import work_dir
 from shopgraph.sources.tables import FIELD_COLUMNS, edge_lines, purchase_lines, purchase_records, table_path
@@ -80,6 +82,34 @@ def monthly_spend_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
 
 
+def spelling_cleanup_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the purchase table with one spelling per gender, region and category; lists what became what."""
+    columns = ["gender", "region", "category"]
+    records = purchase_records(spark, base_dir)
+    spellings = unified_spellings(records, columns)
+    cleaned = replace_spellings(records, spellings, columns).select(*records.columns)
+    cleaned.write.mode("overwrite").parquet(f"{out_dir or work_dir(spark, 'spelling-cleanup')}/purchases")
+    return spellings
+
+
+def run_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster sizes of each saved run beside those of the run before it; repeated runs are left out.
+
+    A cluster that one of the two runs lacks has size 0 there.
+    """
+    lines = edge_lines(spark, base_dir).select("source_file", F.regexp_extract("line", "^([^\t]+)\t", 1).alias("entity"))
+    sizes = materialize(lines.groupBy("source_file", "entity").agg(F.count("*").alias("n")), "run-sizes")
+    # One row per run: few enough to be put in order by a single task.
+    runs = sizes.select("source_file").distinct().join(repeated_runs(spark, base_dir), "source_file", "left_anti")
+    order = Window.orderBy("source_file")
+    steps = runs.select("source_file", F.lag("source_file").over(order).alias("previous_file")).where(F.col("previous_file").isNotNull())
+    clusters = sizes.where(F.col("entity") != "")
+    now = steps.join(clusters, "source_file").select("source_file", "previous_file", "entity", "n", F.lit(0).cast("bigint").alias("previous_n"))
+    then = steps.join(clusters.withColumnRenamed("source_file", "previous_file"), "previous_file").select(
+        "source_file", "previous_file", "entity", F.lit(0).cast("bigint").alias("n"), F.col("n").alias("previous_n"))
+    return now.unionByName(then).groupBy("source_file", "previous_file", "entity").agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+
+
 # Reference SQL (DuckDB dialect) for the analyses above, over views named after the tables.
 LATE_FILE_REPORT_SQL = (
     "WITH f AS (SELECT source_file, min(received_at) AS received FROM (SELECT source_file, received_at FROM purchase_records "
@@ -95,3 +125,13 @@ REPEATED_RUNS_SQL = (
     "JOIN (SELECT content, min(source_file) AS original FROM f GROUP BY content) o ON o.content = f.content "
     "WHERE f.source_file <> o.original"
 )
+RUN_COMPARISON_JOB_SQL = (
+    f"WITH runs AS (SELECT source_file, lag(source_file) OVER (ORDER BY source_file) AS previous_file FROM (SELECT DISTINCT source_file "
+    f"FROM edge_lines WHERE source_file NOT IN (SELECT source_file FROM ({REPEATED_RUNS_SQL})))), "
+    "c AS (SELECT source_file, split_part(line, chr(9), 1) AS entity, count(*) AS n FROM edge_lines "
+    "WHERE contains(line, chr(9)) AND line[1] <> chr(9) GROUP BY ALL), "
+    "k AS (SELECT r.source_file, previous_file, entity FROM runs r JOIN c ON c.source_file = r.source_file WHERE previous_file IS NOT NULL "
+    "UNION SELECT r.source_file, previous_file, entity FROM runs r JOIN c ON c.source_file = r.previous_file) "
+    "SELECT k.*, coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS previous_n FROM k LEFT JOIN c a ON a.source_file = k.source_file AND a.entity = k.entity "
+    "LEFT JOIN c b ON b.source_file = k.previous_file AND b.entity = k.entity"
+)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("purchase_records", "purchase_lines", "edge_lines", "orders", "customer", "nation", "region")
+TABLES = ("purchase_records", "purchase_lines", "edge_lines", "orders", "lineitem", "customer", "nation", "region")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

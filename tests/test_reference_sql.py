@@ -3,11 +3,11 @@
 import pytest
 
 from oracle import compare
-from shopgraph.plans import exports, graph, jobs, lines, profile
+from shopgraph.plans import customers, exports, graph, jobs, lines, profile
 
 CASES = [
     (module, name[: -len("_SQL")].lower(), getattr(module, name))
-    for module in (graph, profile, lines, jobs, exports)
+    for module in (graph, profile, lines, jobs, exports, customers)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and not name.endswith("_CTE") and name not in ("AMOUNT_SQL", "SPEND_ORDER_SQL", "SPEND_ROWS_SQL")
 ]
