@@ -43,7 +43,8 @@ def _pass_on(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, kee
     live = {line: time for line, time in passed.items() if time + keep_micros >= min(times)}
     state.update((list(live), list(live.values())))
     state.setTimeoutTimestamp(max((newest + keep_micros) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield rows.iloc[kept].drop(columns=["received_micros", "block"])
+    if kept:
+        yield rows.iloc[kept].drop(columns=["received_micros", "block"])
 
 
 def first_deliveries(stream: DataFrame, keep_days: int = KEEP_DAYS, disorder: str = DISORDER) -> DataFrame:
