@@ -24,8 +24,9 @@ BREAKS, BLANKS = b".,;:!?\x0A\x0B\x0C\x0D", b"\x20\x09"
 # Scores count in millionths.
 SCALE = 1_000_000
 # Words that a task counts together before it hands them on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
 
+_PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BREAKS, _BLANKS = np.zeros(256, np.int32), np.zeros(256, bool)
@@ -86,7 +87,7 @@ def _count(held: list[tuple[pa.Array, np.ndarray, pa.Array]], order: int, bucket
     table = pa.RecordBatch.from_arrays([*taken, pa.array(counts[order_by])], [str(k) for k in range(order + 2)])
     for k in np.flatnonzero(np.diff(ends)):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
+        with pa.ipc.new_stream(sink, table.schema, options=_PACKED) as writer:
             writer.write_batch(table.slice(ends[k], ends[k + 1] - ends[k]))
         yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["bucket", "windows"])
 
@@ -133,7 +134,7 @@ def longest_windows(texts: DataFrame, order: int, least: int) -> DataFrame:
     smaller rows than one per window. Beginnings that stand ``least`` times keep their exact sums.
     """
     columns = ", ".join(f"w{k + 1} string" for k in range(order))
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(lambda batches: _windows(batches, order, buckets), "bucket int, windows binary")
     return packed.groupBy("bucket").applyInArrow(lambda table: _merge(table, order, least), f"lang string, {columns}, c long")
 
