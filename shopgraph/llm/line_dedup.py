@@ -12,13 +12,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgraph.llm.buckets import rows_of, shared_entries, similar_components
+from shopgraph.llm.buckets import rows_of, similar_components
 from shopgraph.llm.textbytes import Texts, mix, pieces
 from shopgraph.session import Scratch
 
+# A line has one edit for so many bytes.
+BYTES_PER_EDIT = 16
+# Lines that a task remembers, so that it hands on a frequent one only once.
+SEEN_LINES = 1_000_000
+
 
 def within_edits(left: str, right: str, k: int) -> bool:
     """Whether two texts are at most ``k`` edits apart.
@@ -67,41 +72,80 @@ def same_letters(lines: list[bytes], k: int) -> Callable[[int], np.ndarray]:
     return lambda i: np.abs(counts - counts[i]).sum(axis=1) <= 2 * k
 
 
-def segment_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray, k: int) -> np.ndarray:
-    """Bucket keys of lines, one row per line: a hash of segment length, number, line length and substring.
+def edit_budget(length: np.ndarray | int, max_edits: int) -> np.ndarray | int:
+    """Edits that a line of so many bytes may have: one for each ``BYTES_PER_EDIT``, since a few make another word of a short line."""
+    return np.minimum(length // BYTES_PER_EDIT, max_edits)
+
 
-    Positions are bytes. A line of n bytes has k + 1 segments, the last n % (k + 1) one longer.
+def segment_keys(texts: Texts, starts: np.ndarray, ends: np.ndarray, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys of lines and the line of each: a hash of segment length, number, line length and substring.
+
+    Positions are bytes. The shorter line of a pair, of n bytes with a budget of k edits, has k + 1 segments, the
+    last n % (k + 1) one longer. The longer one looks for each of them at the few places that k edits leave.
     """
-    length, keys = ends - starts, []
-    for shorter in range(k + 1):
-        n = length - shorter
-        size, longer = n // (k + 1), n % (k + 1)
-        for i in range(k + 1):
-            long_before = np.maximum(i - (k + 1 - longer), 0)
-            place, width = i * size + long_before, size + (i >= k + 1 - longer)
-            for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
-                begin = np.clip(starts + place + shift, starts, ends - width)
-                key = texts.hashes(begin, begin + width)
-                keys.append(mix(key ^ mix((n * (k + 1) + i).astype(np.uint64), 5)))
-    return np.stack(keys, axis=1)
-
-
-def _lines(batches: Iterator[pa.RecordBatch], min_bytes: int = 1) -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray, np.ndarray, np.ndarray]]:
+    keys, lines = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for k in range(1, max_edits + 1):
+        for shorter in range(k + 1):
+            mine = np.flatnonzero(edit_budget(ends - starts - shorter, max_edits) == k)
+            begins, stops = starts[mine], ends[mine]
+            n = stops - begins - shorter
+            size, longer = n // (k + 1), n % (k + 1)
+            for i in range(k + 1):
+                long_before = np.maximum(i - (k + 1 - longer), 0)
+                place, width = i * size + long_before, size + (i >= k + 1 - longer)
+                for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
+                    begin = np.clip(begins + place + shift, begins, stops - width)
+                    key = texts.hashes(begin, begin + width)
+                    keys.append(mix(key ^ mix((n * (k + 1) + i).astype(np.uint64), 5)))
+                    lines.append(mine)
+    return np.concatenate(keys), np.concatenate(lines)
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray, np.ndarray, np.ndarray]]:
     for batch, texts in pieces(batches, "text"):
         starts, ends = texts.spans(texts.data == 0x0A)
         words = texts.words()[0]
-        taken = (ends - starts >= min_bytes) & (np.searchsorted(words, starts) < np.searchsorted(words, ends))
+        taken = np.searchsorted(words, starts) < np.searchsorted(words, ends)
         yield batch, texts, starts[taken], ends[taken], texts.hashes(starts[taken], ends[taken]).view(np.int64)
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id", max_edits: int = 2, min_bytes: int = 32) -> DataFrame:
+class _Seen:
+    """Lines that a task has handed on already; forgotten when they become too many."""
+
+    def __init__(self) -> None:
+        self.lines: set[int] = set()
+
+    def new(self, lines: np.ndarray) -> np.ndarray:
+        """Places of the lines that come for the first time."""
+        distinct, first = np.unique(lines, return_index=True)
+        if len(self.lines) > SEEN_LINES:
+            self.lines.clear()
+        fresh = [place for line, place in zip(distinct.tolist(), first.tolist(), strict=True) if line not in self.lines]
+        self.lines.update(distinct.tolist())
+        return np.array(fresh, np.int64)
+
+
+def _shared(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``entries`` (``bucket``, ``id``) of buckets with several ids, with each id's ``weight``: whom it meets.
+
+    Most buckets have one line only. A window over the shuffled entries tells, so that keys are made and moved once.
+    """
+    bucket = Window.partitionBy("bucket")
+    counted = entries.select("bucket", "id", F.count("*").over(bucket).alias("size"), F.min("id").over(bucket).alias("low"), F.max("id").over(bucket).alias("high"))
+    met = scratch.write(counted.where("low <> high").select("bucket", "id", "size").distinct())
+    return scratch.write(met.join(met.groupBy("id").agg(F.sum("size").alias("weight")), "id").select("bucket", "id", "weight"))
+
+
+def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id", max_edits: int = 2) -> DataFrame:
     """One row per document: id, ``n_lines`` compared, ``n_dropped``, and ``dropped`` (``start``, ``first_id``).
 
-    All lines but blank ones take part. Lines of at least ``min_bytes`` UTF-8 bytes that are linked by steps of
-    at most ``max_edits`` edits (of bytes, so that an accented letter may count twice) form a class; shorter
-    lines, where a few edits make another word, form one only with their exact repeats. Its first line, by document id and place, stays, and every other one is listed in ``dropped``
+    All lines but blank ones take part. Lines that are linked by steps of a few edits form a class: at most one edit
+    for every ``BYTES_PER_EDIT`` bytes of the shorter line, and never more than ``max_edits``; shorter lines form one
+    with their exact repeats only. Edits are of bytes, so that an accented letter may count twice. The first line of
+    a class, by document id and place, stays, and every other one is listed in ``dropped``
     with the byte where it starts and the document that holds the first. Null and empty texts have no lines.
     Rows with a null id are not compared and drop nothing; rows that repeat an id count as one document's text.
+    An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text].alias("text"))
@@ -115,22 +159,25 @@ def repeated_lines(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
                 ["line", "id", "start"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts, starts, ends, lines in _lines(batches, min_bytes):
-            _, first = np.unique(lines, return_index=True)
-            found = segment_keys(texts, starts[first], ends[first], max_edits)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.reshape(-1).view(np.int64)), pa.array(np.repeat(lines[first], found.shape[1]))], ["bucket", "id"])
+        seen = _Seen()
+        for _, texts, starts, ends, lines in _lines(batches):
+            new = seen.new(lines)
+            found, owner = segment_keys(texts, starts[new], ends[new], max_edits)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(lines[new][owner])], ["bucket", "id"])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts, starts, ends, lines in _lines(batches, min_bytes):
-            _, first = np.unique(lines, return_index=True)
-            values = [texts.data[a:b].tobytes() for a, b in zip(starts[first], ends[first], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(lines[first]), pa.array(values, pa.binary())], ["id", "value"])
+        seen = _Seen()
+        for _, texts, starts, ends, lines in _lines(batches):
+            new = seen.new(lines)
+            values = [texts.data[a:b].tobytes() for a, b in zip(starts[new], ends[new], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(lines[new]), pa.array(values, pa.binary())], ["id", "value"])
+
+    def similar(a: bytes, b: bytes) -> bool:
+        return within_edits(bytes(a).decode("latin-1"), bytes(b).decode("latin-1"), int(edit_budget(min(len(a), len(b)), max_edits)))
 
     found = scratch.write(known.mapInArrow(places, "line long, id long, start long"))
-    entries = shared_entries(known.mapInArrow(keys, "bucket long, id long"), scratch)
+    entries = _shared(known.mapInArrow(keys, "bucket long, id long"), scratch)
     values = scratch.write(rows_of(known.mapInArrow(bodies, "id long, value binary"), entries).dropDuplicates(["id"]))
-    similar = lambda a, b: within_edits(bytes(a).decode("latin-1"), bytes(b).decode("latin-1"), max_edits)
     classes = similar_components(
         entries, values, similar, lambda lines: same_letters(lines, max_edits), scratch).withColumnRenamed("id", "line")
     # A line's class is its component, or the line itself; the first place of a class is found by partial minima.

@@ -102,6 +102,33 @@ def test_repeated_lines(spark):
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_against_all_pairs(spark):
+    """Lines of all lengths and their variants, up to 40,000 bytes, compared pair by pair."""
+    pick = random.Random(11)
+    letters = lambda n: "".join(pick.choice("abcd ") for _ in range(n)).replace("  ", "ab")
+
+    def changed(line):
+        at = pick.randrange(len(line))
+        return line[:at] + pick.choice(["", "x", line[at] + "y"]) + line[at + 1:]
+
+    lines = [letters(n) for n in (1, 3, 9, 14, 15, 16, 17, 18, 24, 30, 31, 32, 33, 34, 40, 64, 90) for _ in range(5)] + [letters(40_000)]
+    lines += [changed(line) for line in lines] + [changed(changed(line)) for line in lines] + [changed(changed(changed(line))) for line in lines[20:]]
+    pick.shuffle(lines)
+    docs = [lines[i:i + 4] for i in range(0, len(lines), 4)]
+    places = [(d, sum(len(x) + 1 for x in doc[:k]), line) for d, doc in enumerate(docs) for k, line in enumerate(doc) if line.strip(" ")]
+    group = list(range(len(places)))
+    for i, (_, _, a) in enumerate(places):
+        for j, (_, _, b) in enumerate(places[:i]):
+            k = min(2, min(len(a), len(b)) // 16)
+            if a == b or k and abs(len(a) - len(b)) <= k and group[i] != group[j] and (edits(a, b) <= k if len(a) < 1000 else within_edits(a, b, k)):
+                group = [group[j] if g == group[i] else g for g in group]
+    first = {g: places[group.index(g)][:2] for g in set(group)}
+    expected = {(d, start, first[g][0]) for (d, start, _), g in zip(places, group) if (d, start) != first[g]}
+    table = spark.createDataFrame([(d, "\n".join(doc), "x", "y") for d, doc in enumerate(docs)], SCHEMA)
+    got = {(r.doc_id, x.start, x.first_id) for r in repeated_lines(table).collect() for x in r.dropped}
+    assert len(expected) > 80 and got == expected
+
+
 def test_close_lines_with_a_common_opening(spark):
     """Both edits lie outside of the opening, the only segment that the two lines share with each other."""
     pick = random.Random(3)
