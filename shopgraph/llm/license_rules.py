@@ -35,8 +35,8 @@ LICENSES = [
     ("agpl-3", "agpl|affero", "(?:gnu )?(?:agpl|affero general public license)(?: agpl)?(?: version)? ?v?3(?: 0)?", "agpl 3 0(?: only| or later)?"),
     ("gfdl-1.3", "gfdl|free documentation", "(?:gnu )?(?:gfdl|free documentation license)(?: version)? ?1 3", "gfdl 1 3(?: only| or later)?"),
     ("gfdl-1.2", "gfdl|free documentation", "(?:gnu )?(?:gfdl|free documentation license)(?: version)? ?1 2", "gfdl 1 2(?: only| or later)?"),
-    ("bsd-2-clause", "bsd", "(?:2 clause|two clause|simplified|freebsd) bsd", "bsd 2 clause"),
-    ("bsd-3-clause", "bsd", "(?:3 clause|three clause|new|modified|revised) bsd", "bsd 3 clause"),
+    ("bsd-2-clause", "bsd", "(?:(?:2 clause|two clause|simplified|freebsd) bsd|bsd 2 clause)", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd", "(?:(?:3 clause|three clause|new|modified|revised) bsd|bsd 3 clause)", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:4 clause|four clause|original) bsd", "bsd 4 clause"),
     ("0bsd", "bsd", "(?:zero clause|0 clause) bsd", "0bsd"),
     ("mpl-2", "mpl|mozilla", "(?:mpl|mozilla public license)(?: version)? ?2(?: 0)?", "mpl 2 0"),
@@ -81,6 +81,57 @@ LICENSES = [
     ("cc-by-nd", "cc by|creative commons", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s?)(?: [1-4] [05])?", "cc by nd [1-4] [05]"),
     ("cc-by-sa", "cc by|creative commons", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?", "cc by sa [1-4] [05]"),
     ("cc-by", "cc by|creative commons", "(?:cc by|creative commons attribution)(?: [1-4] [05])?", "cc by [1-4] [05]"),
+    # Families, for statements that name no version. A statement with a version is longer and wins.
+    ("gpl", "gpl|general public license", "(?:gnu )?(?:gpl|general public license)", "gpl"),
+    ("lgpl", "lgpl|lesser general|library general", "(?:gnu )?(?:lgpl|(?:lesser|library) general public license)", "lgpl"),
+    ("agpl", "agpl|affero", "(?:gnu )?(?:agpl|affero general public license)", "agpl"),
+    ("gfdl", "gfdl|free documentation", "(?:gnu )?(?:gfdl|free documentation license)", "gfdl"),
+    ("bsd", "bsd", "bsd(?: style)?", "bsd"),
+    ("apache", "apache", "apache(?: software)?", "apache"),
+    ("mpl", "mpl|mozilla", "(?:mpl|mozilla public)", "mpl"),
+    ("epl", "epl|eclipse", "(?:epl|eclipse public)", "epl"),
+    ("artistic", "artistic", "artistic", "artistic"),
+    ("cc", "creative commons", "creative commons", "creative commons"),
+]
+
+# Statements with an order of words of their own: label, keywords and pattern.
+STATEMENTS = [
+    ("gpl-3", "general public license", "gnu general public license(?: version)? ?v?3(?: 0)?"),
+    ("gpl-2", "general public license", "gnu general public license(?: version)? ?v?2(?: 0)?"),
+    ("lgpl-3", "lesser general", "gnu lesser general public license(?: version)? ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", "gnu lesser general public license(?: version)? ?v?2 1"),
+    ("agpl-3", "affero", "gnu affero general public license(?: version)? ?v?3(?: 0)?"),
+    ("gfdl-1.3", "free documentation", "gnu free documentation license(?: version)? ?v?1 3"),
+    ("gpl-3", "version 3 of the", "version 3 of the (?:gnu )?(?:gpl|general public) licen[cs]e"),
+    ("gpl-2", "version 2 of the", "version 2 of the (?:gnu )?(?:gpl|general public) licen[cs]e"),
+    ("lgpl-3", "version 3 of the", "version 3 of the (?:gnu )?(?:lgpl|lesser general public) licen[cs]e"),
+    ("lgpl-2.1", "version 2 1 of the", "version 2 1 of the (?:gnu )?(?:lgpl|lesser general public) licen[cs]e"),
+    ("apache-2", "version 2 0 of the", "version 2 0 of the apache(?: software)? licen[cs]e"),
+    ("gpl-3", "gpl", "gpl licen[cs]e(?: version)? ?v?3(?: 0)?"),
+    ("gpl-2", "gpl", "gpl licen[cs]e(?: version)? ?v?2(?: 0)?"),
+    ("apache-2", "apache", "apache(?: software)? licen[cs]e(?: version)? ?v?2(?: 0)?"),
+    ("apache-1.1", "apache", "apache(?: software)? licen[cs]e(?: version)? 1 1"),
+    ("mpl-2", "mozilla", "mozilla public licen[cs]e(?: version)? ?v?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e(?: version)? ?v?1 1"),
+    ("epl-2", "eclipse", "eclipse public licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+    ("epl-1", "eclipse", "eclipse public licen[cs]e(?: version)? ?v? ?1(?: 0)?"),
+    ("eupl-1.2", "european union public", "european union public licen[cs]e(?: version)? ?v? ?1 2"),
+    ("bsl-1", "boost software", "boost software licen[cs]e(?: version)? 1 0"),
+    ("artistic-2", "artistic", "artistic licen[cs]e(?: version)? 2(?: 0)?"),
+    ("bsd-3-clause", "bsd", "bsd 3 clause(?: new or revised)? licen[cs]ed?"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause(?: simplified)? licen[cs]ed?"),
+    ("ofl-1.1", "open font", "sil open font licen[cs]e(?: version)? 1 1"),
+    ("cc-by-nc-nd", "creativecommons", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "creativecommons", "creativecommons org licenses by nc"),
+    ("cc-by-nd", "creativecommons", "creativecommons org licenses by nd"),
+    ("cc-by-sa", "creativecommons", "creativecommons org licenses by sa"),
+    ("cc-by", "creativecommons", "creativecommons org licenses by"),
+    ("gpl", "received a copy", "you should have received a copy of the gnu general public license"),
+    ("lgpl", "received a copy", "you should have received a copy of the gnu lesser general public license"),
+    ("agpl", "received a copy", "you should have received a copy of the gnu affero general public license"),
+    ("proprietary", "proprietary", "(?:under|subject to) (?:a|the) (?:proprietary|commercial) licen[cs]e"),
+    ("public-domain", "public domain", "(?:is|are|placed) in the public domain"),
 ]
 
 # Sentences of license texts: label and words.
@@ -103,7 +154,8 @@ SENTENCES = [
 ]
 
 _GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided|offered|covered|governed) (?:(?:to|for|you|use) )?"
-_UNDER = "(?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
+_UNDER = "(?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+_KIND = "(?: (?:international|unported|generic|universal))?(?: public)?(?: licen[cs]e)?"
 
 
 def license_rules() -> list[Rule]:
@@ -113,10 +165,11 @@ def license_rules() -> list[Rule]:
         own = tuple(keywords.split("|"))
         rules += [
             Rule(label, own, f"spdx license identifier {identifier}", 5, 1.0),
-            Rule(label, own, f"{_GRANT}{_UNDER}{name}(?: licen[cs]e)?", 4, 0.95),
+            Rule(label, own, f"{_GRANT}{_UNDER}{name}{_KIND}", 4, 0.95),
             Rule(label, own, f"(?:licen[cs]e|licen[cs]es) {identifier}", 2, 0.7),
-            Rule(label, own, f"{name} licen[cs]e", 2, 0.6),
+            Rule(label, own, f"{name}(?: international| unported| generic)?(?: public)? licen[cs]ed?", 2, 0.6),
         ]
+    rules += [Rule(label, (keyword,), pattern, 3, 0.9) for label, keyword, pattern in STATEMENTS]
     rules += [Rule(label, (words,), words, 3, 0.9) for label, words in SENTENCES]
     return rules
 
