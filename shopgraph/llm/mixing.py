@@ -3,7 +3,8 @@
 A classifier trained on a labelled table gives every document a probability for each domain. Each document
 then gets a rate, how often it should appear. The rates solve a least-squares problem, expected tokens per
 domain against their targets, by projected gradient steps: a step needs one sum over all documents per
-domain, moves every rate against the error of its domains, and puts it back between zero and the limit.
+domain, moves every rate against the error of its domains, and lifts negative rates to zero. A scarce domain
+reaches its target by rates above one, which repeat its documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from shopgraph.session import Scratch
 TRAINING_ROWS = 20_000
 # Words that the classifier knows: the most frequent ones of its training texts, each in this share of them.
 KNOWN_WORDS, WORD_SHARE = 1 << 14, 0.002
+# Steps after which the rates are written, so that their expression stays short.
+WRITTEN_STEPS = 8
 
 
 def _words(rows: DataFrame) -> DataFrame:
@@ -65,55 +68,78 @@ def _posteriors(rows: DataFrame, labelled: DataFrame, domains: list[str], traini
         F.coalesce(F.get("p", k), F.lit(0.0)).alias(f"p{k}") for k in range(len(domains))))
 
 
-def fit_rates(table: DataFrame, weights: list[float], limit: float = 1.0, steps: int = 40, tolerance: float = 1e-3) -> Column:
-    """The rate of each row of ``table`` (``n_tokens``, ``p0``, ...) as a column expression, at most ``limit``.
+def fit_rates(table: DataFrame, weights: list[float], scratch: Scratch, limit: float | None = None, tolerance: float = 1e-3) -> DataFrame:
+    """``table`` (``n_tokens``, ``p0``, ``p1``, ...) with the ``rate`` of each row, at most ``limit`` if there is one.
 
-    The domain with the largest weight sets the scale: its tokens stay as they are. A domain that has fewer
-    tokens than its share, even when repeated up to the limit, is taken as far as it goes. Errors are
-    measured relative to what a domain has, for which a step of length one always descends.
+    The domain with the largest weight sets the scale: its tokens stay as they are. A weight of zero means
+    that a domain is unwanted. Rows that more likely than not belong to such domains get rate zero, and the
+    others are not judged by their small remaining doubts. Steps end when every domain is within
+    ``tolerance`` of its target, or when they no longer change anything: a domain without any tokens, or
+    held back by ``limit``, stays below its target.
     """
-    probability = [F.col(f"p{k}") for k in range(len(weights))]
-
-    def totals(rate: Column) -> np.ndarray:
-        sums = table.agg(*(F.sum(rate * F.col("n_tokens") * p) for p in probability)).first()
-        return np.array([x or 0.0 for x in sums])
-
-    rate = F.lit(1.0)
-    have = totals(rate)
-    scale, main = np.maximum(have, 1.0), int(np.argmax(weights))
-    target = np.minimum(np.array(weights) * have[main] / weights[main], have * limit)
-    error = (have - target) / scale
-    for _ in range(steps):
-        moved = rate - sum((F.lit(float(e)) * p for e, p in zip(error, probability, strict=True)), F.lit(0.0))
-        rate = F.least(F.greatest(moved, F.lit(0.0)), F.lit(limit))
-        before, error = error, (totals(rate) - target) / scale
-        if np.abs(error - before).max() < tolerance:
+    if max(weights, default=0) <= 0:
+        raise ValueError("at least one domain needs a weight above zero")
+    wanted = [k for k, w in enumerate(weights) if w > 0]
+    p, n_tokens = [F.col(f"p{k}") for k in wanted], F.col("n_tokens")
+    usable = sum((F.col(f"p{k}") for k in range(len(weights)) if k not in wanted), F.lit(0.0)) <= 0.5
+
+    def sums(table: DataFrame, columns: list[Column]) -> np.ndarray:
+        return np.array([x or 0.0 for x in table.where(usable).agg(*map(F.sum, columns)).first()])
+
+    start = sums(table, [n_tokens * x for x in p] + [n_tokens * x * y for x in p for y in p])
+    have, products = start[:len(p)], start[len(p):].reshape(len(p), len(p))
+    share = np.array([weights[k] for k in wanted])
+    target = share * have[share.argmax()] / share.max()
+    # Errors weighed by this inverse make a full step the longest one that always descends.
+    inverse, scale = np.linalg.pinv(products, rcond=1e-12, hermitian=True), np.maximum(target, 1.0)
+    rate, error, step = F.lit(1.0), have - target, 0
+    while np.abs(error / scale).max() > tolerance:
+        moved = rate - sum((F.lit(float(m)) * x for m, x in zip(inverse @ error, p, strict=True)), F.lit(0.0))
+        rate, step = F.greatest(moved, F.lit(0.0)), step + 1
+        if limit is not None:
+            rate = F.least(rate, F.lit(limit))
+        if step % WRITTEN_STEPS == 0:
+            table, rate = scratch.write(table.withColumn("rate", rate)), F.col("rate")
+        before, error = error, sums(table, [rate * n_tokens * x for x in p]) - target
+        if np.abs((error - before) / scale).max() < tolerance / 100:
             break
-    return rate
+    return table.withColumn("rate", F.when(usable, rate).otherwise(0.0))
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], text: str = "text", id_col: str = "doc_id",
-                   limit: float = 1.0, training_rows: int = TRAINING_ROWS, seed: int = 17) -> DataFrame:
+                   limit: float | None = None, training_rows: int = TRAINING_ROWS, seed: int = 17) -> DataFrame:
     """One row per document: id, ``n_tokens``, a probability ``p_<domain>`` for each domain, ``rate``, ``copies``.
 
     ``labelled`` has columns ``id`` and ``domain``; about ``training_rows`` of it, picked by a hash of the
     id, train the classifier, and rows whose domain has no weight are not used. ``copies`` rounds the rate
-    up or down by a hash of the id, so that copies match rates on average and repeated runs agree. Null
+    up or down by a hash of the id, so that copies match rates on average and repeated runs agree. Rates
+    have no upper ``limit`` unless one is given. Null
     and empty texts have no tokens. Repeated rows are rated alike; an empty table gives no rows.
     """
     domains, scratch = list(weights), Scratch(docs.sparkSession, "mixing")
     rows = docs.select(docs[id_col].alias("id"), docs[text].alias("text"))
     table = scratch.write(_posteriors(rows, labelled, domains, training_rows, scratch).drop("text"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / float(1 << 30)
-    rated = table.withColumn("rate", fit_rates(table, list(weights.values()), limit))
+    rated = fit_rates(table, list(weights.values()), scratch, limit)
     return scratch.finish(rated.select(
         F.col("id").alias(id_col), "n_tokens", *(F.col(f"p{k}").alias(f"p_{d}") for k, d in enumerate(domains)), "rate",
         F.floor(F.col("rate") + draw).alias("copies")))
 
 
+def reached_weights(rates: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Per domain its ``target`` and ``reached`` share of the expected tokens, from the result of ``document_rates``."""
+    tokens = [F.sum(F.col("rate") * F.col("n_tokens") * F.col(f"p_{d}")) for d in weights]
+    whole = F.aggregate("tokens", F.lit(0.0), lambda total, x: total + x)
+    rows = [F.struct(F.lit(d).alias("domain"), F.lit(w / sum(weights.values())).alias("target"),
+                     F.try_divide(F.get("tokens", k), whole).alias("reached")) for k, (d, w) in enumerate(weights.items())]
+    return rates.agg(F.array(*tokens).alias("tokens")).select(F.inline(F.array(*rows)))
+
+
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id", **options) -> DataFrame:
     """The documents, each as often as its ``copies`` say, with their own columns. A null id counts as one id."""
-    copies = document_rates(docs, labelled, weights, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(
-        F.first("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, docs[id_col].eqNullSafe(F.col("_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))
+    copies = document_rates(docs, labelled, weights, id_col=id_col, **options).groupBy(F.col(id_col).alias("id")).agg(
+        F.first("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(docs[id_col].alias("row_id"), F.struct("*").alias("row"))
+    repeated = rows.join(copies, F.col("row_id").eqNullSafe(F.col("id"))).select(
+        "row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return repeated.select("row.*")

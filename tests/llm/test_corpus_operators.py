@@ -8,13 +8,15 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopgraph.llm.decontamination import drop_leaks, edit_match, find_leaks
 from shopgraph.llm.elias_fano import EliasFano
 from shopgraph.llm.line_dedup import repeated_lines, within_edits
-from shopgraph.llm.mixing import document_rates, mix_documents
+from shopgraph.llm.mixing import document_rates, fit_rates, mix_documents, reached_weights
 from shopgraph.llm.near_dedup import near_duplicates
 from shopgraph.llm.token_files import read_token_index, write_token_files
+from shopgraph.session import Scratch
 
 SCHEMA = "doc_id long, text string, id string, component string"
 
@@ -194,9 +196,34 @@ def test_mixing_reaches_weights_and_finds_held_out_domains(spark, data_root):
     known = labels.selectExpr("doc_id AS id", "if(toxic = 1, 'toxic', 'clean') AS domain")
     rates = document_rates(docs, known.where("id % 2 = 0"), {"clean": 0.9, "toxic": 0.1}).cache()
     assert rates.count() == docs.count()
-    weight = rates.selectExpr("sum(rate * n_tokens * p_toxic) / sum(rate * n_tokens)").first()[0]
-    assert abs(weight - 0.1) < 0.02
+    assert all(abs(r.reached - r.target) < 0.002 for r in reached_weights(rates, {"clean": 0.9, "toxic": 0.1}).collect())
     held = rates.join(known.where("id % 2 = 1"), rates.doc_id == known.id)
     assert held.selectExpr("avg(if((p_toxic > 0.5) = (domain = 'toxic'), 1, 0))").first()[0] > 0.88
     odd = spark.createDataFrame([(1, None, "x", "y"), (None, "some words", "x", "y"), (2, "", "x", "y")], SCHEMA)
     assert mix_documents(odd, known.limit(0), {"clean": 1.0}).count() == 3
+
+
+@pytest.mark.parametrize("weights", [[0.5, 0.5], [0.2, 0.8], [0.9, 0.1]])
+def test_scarce_domain_reaches_its_target(spark, weights):
+    """One token in a hundred is of the second domain."""
+    rows = spark.range(2000).selectExpr("id", "10 + id % 7 AS n_tokens", "if(id % 100 = 0, 0.97D, 0.001D * (id % 3)) AS p1")
+    scratch = Scratch(spark, "rates")
+    rates = fit_rates(rows.withColumn("p0", 1 - F.col("p1")), weights, scratch).cache()
+    first, second, least = rates.selectExpr("sum(rate * n_tokens * p0)", "sum(rate * n_tokens * p1)", "min(rate)").first()
+    scratch.clear()
+    assert least >= 0 and abs(second / (first + second) - weights[1]) < 0.002
+
+
+def test_unwanted_and_missing_domains(spark):
+    """The second domain is unwanted, the third has no tokens; rows that are hardly unwanted stay whole."""
+    rows = spark.createDataFrame([(1, 50, 0.99, 0.01, 0.0), (2, 60, 0.6, 0.4, 0.0), (3, 70, 0.1, 0.9, 0.0), (4, 0, 1.0, 0.0, 0.0)],
+                                 "id long, n_tokens long, p0 double, p1 double, p2 double")
+    scratch = Scratch(spark, "rates")
+    assert [r.rate for r in fit_rates(rows, [0.7, 0.0, 0.3], scratch).orderBy("id").collect()] == [1, 1, 0, 1]
+    assert fit_rates(rows.limit(0), [0.7, 0.0, 0.3], scratch).count() == 0
+
+
+def test_mixing_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "some words", 5, 6), (2, "more words", 7, 8)], "doc_id long, text string, copies int, row int")
+    labelled = spark.createDataFrame([], "id long, domain string")
+    assert sorted(map(tuple, mix_documents(docs, labelled, {"clean": 1.0}).collect())) == sorted(map(tuple, docs.collect()))
