@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgraph.operators.ranking import rank_limited
+from shopgraph.operators.sizing import materialize
 from shopgraph.operators.stats import null_safe_join, edge_outcomes, weighted_median
 
 # Members that a summary tracks at once.
@@ -39,8 +40,9 @@ def approx_top_members(edges: DataFrame, top: int = 30, counters: int = MOST_COU
 def approx_cluster_median(records: DataFrame, threshold: int = 50) -> DataFrame:
     """Per kept category: exact pair count and a median amount drawn from the data."""
     pairs = edge_outcomes(records, threshold).where(F.col("amount").isNotNull())
+    pairs = materialize(pairs, "cluster-pairs")  # both figures come from it, and the customer join runs once
     totals = pairs.groupBy("entity").agg(F.sum("n_pairs").cast("bigint").alias("n"))
-    med = weighted_median(pairs, ["entity"], "amount", "n_pairs", lower=True)
+    med = weighted_median(pairs, ["entity"], "amount", "n_pairs", lower=True, materialized=True)
     return null_safe_join(totals, med, ["entity"]).select(
         "entity", "n", F.col("median").alias("approx_median")
     )

@@ -50,3 +50,19 @@ def test_unfinished_attempt_is_not_read(spark, scratch_dir):
     spark.range(25).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batch=0/attempt=0")
     assert not os.path.exists(f"{folder}/batch=0/attempt=0/_SUCCESS")
     assert versioned.read_appended(spark, folder).count() == 100
+
+
+def test_partial_sums_add_up_across_snapshots(spark, scratch_dir):
+    """A replayed batch counts once, and a snapshot leaves out batches that arrive while it is made."""
+    from shopgraph.streaming import versioned
+
+    folder = f"{scratch_dir}/parts"
+    part = lambda *rows: spark.createDataFrame(list(rows), "k string, n long")
+    read = lambda last=None: {r.k: r.n for r in versioned.read_summed(spark, folder, ["k"], ["n"], last).collect()}
+    versioned.write_batch(part(("a", 1), (None, 2)), folder, 0)
+    versioned.write_batch(part(("a", 1), (None, 2)), folder, 0)
+    versioned.write_batch(part(("a", 10)), folder, 1)
+    versioned.compact(spark, folder, ["k"], ["n"], versioned.read_summed)
+    versioned.write_batch(part(("a", 100), ("b", 5)), folder, 2)
+    assert read() == {"a": 111, None: 2, "b": 5}
+    assert read(1) == {"a": 11, None: 2}
