@@ -18,8 +18,8 @@ from shopgraph.llm.token_files import read_token_index, write_token_files
 from shopgraph.session import work_dir
 from shopgraph.sources.tables import read_table
 
-# The quality rules have already taken out poor text, so that only toxic text is left to weigh.
-WEIGHTS = {"clean": 1.0, "toxic": 0.0}
+# Shares of the languages among the tokens. The quality rules have already taken out poor text; toxic text goes here.
+WEIGHTS = {"en": 0.5, "fr": 0.2, "de": 0.2, "es": 0.1, "toxic": 0.0}
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring clean and toxic text to their target weights."""
-    domain = F.when(F.col("domain") == "toxic", "toxic").when(F.col("domain").isNotNull(), "clean")
-    return mix_documents(docs, labelled_domains(spark, sf_dir).withColumn("domain", domain), WEIGHTS)
+    """Bring the languages of clean text to their target weights, and drop toxic text."""
+    languages = docs.select(F.col("doc_id").alias("id"), "lang").distinct()
+    domain = F.when(F.col("domain") == "toxic", "toxic").when(F.col("domain").isNotNull(), F.col("lang"))
+    labelled = labelled_domains(spark, sf_dir).join(languages, "id").select("id", domain.alias("domain"))
+    return mix_documents(docs, labelled, WEIGHTS)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

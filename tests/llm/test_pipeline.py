@@ -29,6 +29,21 @@ def test_every_stage_takes_effect(spark, scratch_dir):
     assert [r.start for r in result] == [0, result[0].n_tokens]
 
 
+def test_mixing_repeats_a_scarce_language_and_drops_toxic_text(spark, scratch_dir):
+    """Made-up languages with words of their own: French has a tenth of the English text and should have two fifths."""
+    def text(prefix, seed):
+        draw = random.Random(seed)
+        return " ".join(f"{prefix}{draw.choice('abcdefgh')}" for _ in range(40))
+
+    kinds = ["en"] * 40 + ["fr"] * 4 + ["toxic"] * 10
+    docs = [(i, text(kind, i), "en" if kind == "toxic" else kind, "s", None) for i, kind in enumerate(kinds)]
+    _tables(spark, scratch_dir, docs, [], [(i, 1, int(kind == "toxic")) for i, kind in enumerate(kinds)])
+    mixed = corpus_pipeline.mixing(spark, spark.read.parquet(f"{scratch_dir}/documents.parquet"), scratch_dir)
+    copies = [kinds[r.doc_id] for r in mixed.collect()]
+    assert (copies.count("en"), copies.count("toxic")) == (40, 0)
+    assert 14 <= copies.count("fr") <= 18
+
+
 def test_no_rows(spark, scratch_dir):
     _tables(spark, scratch_dir, [], [], [])
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
