@@ -12,11 +12,11 @@ from shopgraph.sources.tables import FIELD_COLUMNS
 def dedupe_records(df: DataFrame) -> DataFrame:
     """One row per export line ``(source_file, line_no)``, taken from its earliest delivery.
 
-    The minimum of ``struct(received_at, fields...)`` is a mergeable aggregate, so copies of one line -
-    however many there are - are reduced on the map side before the shuffle.
+    Lines are dealt out before their copies are compared. Few lines have copies, so reducing them ahead of the
+    shuffle would sort, and spill, every row a second time for little.
     """
     earliest = F.min(F.struct("received_at", *FIELD_COLUMNS)).alias("_first")
-    reduced = df.groupBy("source_file", "line_no").agg(earliest)
+    reduced = df.repartition("source_file", "line_no").groupBy("source_file", "line_no").agg(earliest)
     return reduced.select(
         *[F.col(f"_first.{c}").alias(c) for c in FIELD_COLUMNS],
         "source_file",

@@ -1,6 +1,8 @@
 """Plan checks: top-k lists are distributed TakeOrderedAndProject, per-group top-k is limited before
 the shuffle, filters and column pruning reach the Parquet scan, and no plan evaluates Python per row."""
 
+import re
+
 import pytest
 
 from shopgraph.plans import graph, lines, profile
@@ -36,3 +38,8 @@ def test_edge_filters_are_pushed_and_columns_pruned(spark, data_root):
 def test_no_python_in_plans(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_deduplication_sorts_rows_once(spark, data_root):
+    plan = _plan(profile.dedupe_records(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"(?m)^\W*(?:\(\d+\) )?Sort \[", plan)) == 1
