@@ -66,3 +66,16 @@ def test_partial_sums_add_up_across_snapshots(spark, scratch_dir):
     versioned.write_batch(part(("a", 100), ("b", 5)), folder, 2)
     assert read() == {"a": 111, None: 2, "b": 5}
     assert read(1) == {"a": 11, None: 2}
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, scratch_dir, monkeypatch):
+    import glob
+
+    from shopgraph.sources.tables import PURCHASE_LINES_SCHEMA
+
+    monkeypatch.setattr(incremental, "LINES_PER_TASK", 10)
+    lines = [("a.csv", i, ",".join([str(i)] * 12), dt.datetime(2026, 1, 1)) for i in range(1, 102)]
+    spark.createDataFrame(lines, PURCHASE_LINES_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    incremental.run_csv_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
+    assert sorted(r.line_no for r in incremental.ingested_table(spark, f"{scratch_dir}/state").collect()) == list(range(2, 102))
+    assert len(glob.glob(f"{scratch_dir}/state/typed/batch=0/attempt=*/*.parquet")) > 5
