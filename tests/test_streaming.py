@@ -79,3 +79,20 @@ def test_lines_of_one_file_are_parsed_by_several_tasks(spark, scratch_dir, monke
     incremental.run_csv_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
     assert sorted(r.line_no for r in incremental.ingested_table(spark, f"{scratch_dir}/state").collect()) == list(range(2, 102))
     assert len(glob.glob(f"{scratch_dir}/state/typed/batch=0/attempt=*/*.parquet")) > 5
+
+
+def test_deliveries_are_dealt_over_enough_tasks(spark, scratch_dir):
+    """The first run fixes the number of tasks; a later one goes on with it and drops what was passed on."""
+    import os
+
+    from shopgraph.streaming import deliveries
+
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for tasks in (11, 1):
+        spark.createDataFrame(_rows(0, 60), PURCHASE_RECORDS_SCHEMA).write.mode("append").parquet(landing)
+        deliveries.run_first_deliveries(spark, landing, state, least_tasks=tasks)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert deliveries.first_deliveries_table(spark, state).count() == 60
+    parts = [name for name in os.listdir(f"{state}/_checkpoint/first_deliveries/state/0") if name.isdigit()]
+    assert len(parts) == 11
