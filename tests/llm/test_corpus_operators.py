@@ -191,6 +191,13 @@ def test_token_files_round_trip(spark, corpus, scratch_dir, name):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in read_token_index(spark, f"{scratch_dir}/tokens").collect()} == expected
 
 
+def test_tokens_are_written_once(spark, corpus, scratch_dir, monkeypatch):
+    """No table of tokens is kept beside the files."""
+    monkeypatch.setattr(Scratch, "write", lambda *_: pytest.fail("tokens were written to a scratch table"))
+    write_token_files(corpus, f"{scratch_dir}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert spark.read.format("binaryFile").load(f"{scratch_dir}/tokens/part-*").count() > 0
+
+
 def test_mixing_reaches_weights_and_finds_held_out_domains(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     known = labels.selectExpr("doc_id AS id", "if(toxic = 1, 'toxic', 'clean') AS domain")
