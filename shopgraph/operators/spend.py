@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from shopgraph.functions import non_blank
 SUMMARY_ENTRIES = 2000
 # Values within one such stretch are ranked by one task.
 BLOCK_WIDTH = 100
+# Counts per value and group that are compared at a time.
+TABLE_CELLS = 1_000_000
 
 
 def spend_cube(df: DataFrame, columns: list[str], customer: str = "customer_id", amount: str = "amount") -> DataFrame:
@@ -65,24 +70,52 @@ def count_below(df: DataFrame, by: list[str], value: str, count: str, name: str)
     return ranked.select(*(F.col(f"a.{c}") for c in df.columns if c != "_block"), total.alias(name))
 
 
+def _wins_in_block(table: pa.Table, by: str, group: str, value: str) -> pa.Table:
+    """Twice the wins of each group over each later one among the values of one block, equal values one half."""
+    names = pc.unique(table[group]).sort()
+    code = pc.index_in(table[group], names).to_numpy()
+    place = pc.rank(table[value], "ascending", tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    n, k = table["n"].to_numpy(), len(names)
+    wins, below, step = np.zeros((k, k), np.int64), np.zeros(k, np.int64), max(1, TABLE_CELLS // k)
+    for first in range(0, int(place.max()) + 1, step):
+        part = (first <= place) & (place < first + step)
+        counts = np.zeros((int(place[part].max()) - first + 1, k), np.int64)
+        counts[place[part] - first, code[part]] = n[part]
+        sums = np.cumsum(counts, axis=0)
+        wins += counts.T @ (2 * (below + sums - counts) + counts)
+        below += sums[-1]
+    a, b = np.triu_indices(k, 1)
+    same = pa.repeat(table[by][0], len(a))
+    return pa.table([same, names.take(pa.array(a)), names.take(pa.array(b)), pa.array(wins[a, b])], [by, "a", "b", "wins"])
+
+
 def compare_groups(df: DataFrame, by: str, group: str, value: str) -> DataFrame:
     """For each pair of groups, how often a row of the first has the larger value: ``by, a, b, n_a, n_b, p_a_more``.
 
-    All pairs of rows count, equal values one half. Only counts per distinct value are compared, so no pair of
-    rows is ever formed.
+    All pairs of rows count, equal values one half. Rows are counted per distinct value. Values of one stretch are
+    compared by one task; of different stretches only the totals are, so neither rows nor values are ever paired.
     """
-    counts = df.groupBy(by, group, value).agg(F.count("*").alias("n"))
-    groups = counts.groupBy(by).agg(F.array_sort(F.collect_set(group)).alias("groups"))
-    # Every value of a group takes part in each comparison with another group of the same ``by``.
-    sides = counts.join(groups, by).select(by, group, value, "n", F.explode(F.array_remove("groups", F.col(group))).alias("other"))
-    is_a = F.col(group) < F.col("other")
-    pairs = sides.groupBy(by, F.least(group, "other").alias("a"), F.greatest(group, "other").alias("b"), value).agg(
-        F.coalesce(F.sum(F.when(is_a, F.col("n"))), F.lit(0)).alias("in_a"), F.coalesce(F.sum(F.when(~is_a, F.col("n"))), F.lit(0)).alias("in_b"))
-    ranked = count_below(pairs, [by, "a", "b"], value, "in_b", "below")
+    stated = df.dropna(subset=[by, group, value])
+    counts = stated.groupBy(by, group, value).agg(F.count("*").alias("n")).withColumn("_block", F.floor(F.col(value) / BLOCK_WIDTH))
+    types = {c: df.schema[c].dataType.simpleString() for c in (by, group)}
+    inside = counts.groupBy(by, "_block").applyInArrow(
+        lambda table: _wins_in_block(table, by, group, value), f"`{by}` {types[by]}, a {types[group]}, b {types[group]}, wins long")
+
+    totals = counts.groupBy(by, group, "_block").agg(F.sum("n").alias("n"))
+    groups = totals.groupBy(by).agg(F.array_sort(F.collect_set(group)).alias("groups"))
+    # Every stretch of a group takes part in each comparison with another group of the same ``by``.
+    sides = totals.join(groups, by).select(by, group, "_block", "n", F.explode(F.array_remove("groups", F.col(group))).alias("other"))
+    side = lambda is_side: F.coalesce(F.sum(F.when(is_side, F.col("n"))), F.lit(0))
+    pairs = sides.groupBy(by, F.least(group, "other").alias("a"), F.greatest(group, "other").alias("b"), "_block").agg(
+        side(F.col(group) < F.col("other")).alias("in_a"), side(F.col(group) > F.col("other")).alias("in_b"))
+    before = Window.partitionBy(by, "a", "b").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     exact = lambda c: F.col(c).cast("decimal(18,0)")
-    more = F.sum(exact("in_a") * (2 * exact("below") + exact("in_b"))).cast("double")
-    return ranked.groupBy(by, "a", "b").agg(F.sum("in_a").alias("n_a"), F.sum("in_b").alias("n_b"), more.alias("more")).select(
-        by, "a", "b", "n_a", "n_b", (F.col("more") / 2 / F.col("n_a") / F.col("n_b")).alias("p_a_more"))
+    across = pairs.withColumn("below", F.coalesce(F.sum("in_b").over(before), F.lit(0))).select(
+        by, "a", "b", "in_a", "in_b", (2 * exact("in_a") * exact("below")).cast("decimal(38,0)").alias("wins"))
+    both = across.unionByName(inside.select(by, "a", "b", F.lit(0).alias("in_a"), F.lit(0).alias("in_b"), F.col("wins").cast("decimal(38,0)")))
+    return both.groupBy(by, "a", "b").agg(
+        F.sum("in_a").alias("n_a"), F.sum("in_b").alias("n_b"), F.sum("wins").cast("double").alias("wins")).select(
+        by, "a", "b", "n_a", "n_b", (F.col("wins") / 2 / F.col("n_a") / F.col("n_b")).alias("p_a_more"))
 
 
 def correlations(df: DataFrame, by: str, x: str, y: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from shopgraph.functions import parse_amount
 from shopgraph.operators.change_points import best_runs
 from shopgraph.operators.history import last_known
 from shopgraph.operators.linked import closeness, core_numbers
+from shopgraph.operators import spend
 from shopgraph.operators.spelling import replace_spellings, spelling_key, unified_spellings
 from shopgraph.plans import customers
 from shopgraph.plans.exports import export_date
@@ -128,3 +130,21 @@ def test_deliveries_are_passed_on_once_a_month(spark, scratch_dir):
         got = first_deliveries_table(spark, f"{scratch_dir}/{name}/state")
         assert sorted((r.source_file, r.line_no, r.received_at) for r in got.collect()) == sorted(expected)
         assert got.columns == [*fields, "source_file", "line_no", "received_at"] and got.where("c2 IS NOT NULL OR gender IS NULL").count() == 0
+
+
+def test_groups_are_compared_within_and_across_stretches(spark, monkeypatch):
+    """Values are compared stretch by stretch and part by part; only totals of stretches are ever paired."""
+    pick = random.Random(5)
+    rows = [(c, g, pick.choice([-250, -1, 0, 3, 99, 100, 101, 5000]) + pick.randrange(3) / 4) for c in "xy" for g in "abcd" for _ in range(pick.randrange(1, 30))]
+    table = pa.table({"kind": ["x"] * 5, "who": list("babca"), "amount": [1.0, 1.0, 2.0, 3.0, 4.0], "n": [2, 3, 1, 4, 1]})
+    for cells in (1, 1000):
+        monkeypatch.setattr(spend, "TABLE_CELLS", cells)
+        assert spend._wins_in_block(table, "kind", "who", "amount").to_pylist() == [
+            {"kind": "x", "a": a, "b": b, "wins": wins} for a, b, wins in (("a", "b", 3 * 2 + 2 * 3), ("a", "c", 2 * 4), ("b", "c", 0))]
+    df = spark.createDataFrame([*rows, (None, "a", 1.0), ("x", None, 1.0), ("x", "a", None)], "kind string, who string, amount double")
+    expected = {}
+    for kind, (a, b) in itertools.product("xy", itertools.combinations("abcd", 2)):
+        first, second = ([v for c, g, v in rows if (c, g) == (kind, who)] for who in (a, b))
+        wins = sum((p > q) + (p == q) / 2 for p in first for q in second)
+        expected[kind, a, b] = (len(first), len(second), pytest.approx(wins / len(first) / len(second)))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in spend.compare_groups(df, "kind", "who", "amount").collect()} == expected
