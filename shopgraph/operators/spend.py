@@ -23,16 +23,28 @@ TABLE_CELLS = 1_000_000
 def spend_cube(df: DataFrame, columns: list[str], customer: str = "customer_id", amount: str = "amount") -> DataFrame:
     """Rows, distinct customers and spend for all combinations of values of every subset of ``columns``.
 
-    ``all_<column>s`` flags tell a total over a column from its null value. Rows are first reduced to one per
-    combination and customer; the grouping sets then keep the customer, so each counts once in every total.
+    ``all_<column>s`` flags tell a total over a column from its null value. Rows and spend of all subsets are summed
+    from those of the full combinations, which are few. For the customers, each customer's combinations are gathered
+    in one row; the distinct ones of every subset are then counted at once, and never dealt out again.
     """
-    flags = {c: "all_" + (f"{c[:-1]}ies" if c.endswith("y") else f"{c}s") for c in columns}
-    reduced = df.groupBy(*columns, customer).agg(F.count("*").alias("n"), F.sum(amount).alias("spend"))
-    subsets = [[*(F.col(c) for c in chosen), F.col(customer)] for k in range(len(columns) + 1) for chosen in combinations(columns, k)]
-    totals = reduced.groupingSets(subsets, *columns, customer).agg(
-        F.sum("n").alias("n"), F.sum("spend").alias("spend"), *((F.grouping(c) == 1).alias(flag) for c, flag in flags.items()))
-    return totals.groupBy(*columns, *flags.values()).agg(
-        F.sum("n").alias("n"), F.count_if(non_blank(customer)).alias("n_customers"), F.sum("spend").cast("decimal(28,2)").alias("spend"))
+    flags = ["all_" + (f"{c[:-1]}ies" if c.endswith("y") else f"{c}s") for c in columns]
+    subsets = [chosen for k in range(len(columns) + 1) for chosen in combinations(columns, k)]
+    types = {c: df.schema[c].dataType for c in columns}
+
+    def totalled(value, chosen):
+        kept = [(value(c) if c in chosen else F.lit(None).cast(types[c])).alias(c) for c in columns]
+        return F.struct(*kept, *(F.lit(c not in chosen).alias(flag) for c, flag in zip(columns, flags, strict=True)))
+
+    sums = df.groupBy(*columns).agg(F.count("*").alias("n"), F.sum(amount).alias("spend")).select(
+        F.explode(F.array(*(totalled(F.col, chosen) for chosen in subsets))).alias("key"), "n", F.lit(0).cast("long").alias("n_customers"), "spend")
+    bought = df.where(non_blank(customer)).groupBy(customer).agg(F.collect_set(F.struct(*columns)).alias("bought"))
+    of_subset = lambda chosen: F.transform("bought", lambda row: totalled(row.getField, chosen))
+    each = [F.array_distinct(of_subset(chosen)) for chosen in subsets[:-1]] + [of_subset(subsets[-1])]
+    customers = bought.select(F.explode(F.concat(*each)).alias("key")).groupBy("key").agg(F.count("*").alias("n_customers")).select(
+        "key", F.lit(0).cast("long").alias("n"), "n_customers", F.lit(None).cast(sums.schema["spend"].dataType).alias("spend"))
+    return sums.unionByName(customers).groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("n_customers").alias("n_customers"), F.sum("spend").cast("decimal(28,2)").alias("spend")).select(
+        "key.*", "n", "n_customers", "spend")
 
 
 def daily_summaries(df: DataFrame, day: str, amount: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shopgraph.plans import graph, lines, profile
+from shopgraph.plans import customers, graph, lines, profile
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -43,3 +43,8 @@ def test_no_python_in_plans(spark, data_root, query):
 def test_deduplication_sorts_rows_once(spark, data_root):
     plan = _plan(profile.dedupe_records(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"(?m)^\W*(?:\(\d+\) )?Sort \[", plan)) == 1
+
+
+def test_cube_deals_out_customers_once(spark, data_root):
+    plan = _plan(customers.spend_cube(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*customer_id", plan)) == 1
