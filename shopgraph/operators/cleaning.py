@@ -9,16 +9,18 @@ from shopgraph.functions import AMOUNT_PATTERN, is_digits, non_blank
 from shopgraph.sources.tables import FIELD_COLUMNS
 
 
-def dedupe_records(df: DataFrame) -> DataFrame:
+def dedupe_records(df: DataFrame, columns: list[str] = FIELD_COLUMNS) -> DataFrame:
     """One row per export line ``(source_file, line_no)``, taken from its earliest delivery.
 
+    Only the fields in ``columns`` are read and dealt out, so name those that are needed.
+
     Lines are dealt out before their copies are compared. Few lines have copies, so reducing them ahead of the
     shuffle would sort, and spill, every row a second time for little.
     """
-    earliest = F.min(F.struct("received_at", *FIELD_COLUMNS)).alias("_first")
+    earliest = F.min(F.struct("received_at", *columns)).alias("_first")
     reduced = df.repartition("source_file", "line_no").groupBy("source_file", "line_no").agg(earliest)
     return reduced.select(
-        *[F.col(f"_first.{c}").alias(c) for c in FIELD_COLUMNS],
+        *[F.col(f"_first.{c}").alias(c) for c in columns],
         "source_file",
         "line_no",
         F.col("_first.received_at").alias("received_at"),

@@ -125,7 +125,8 @@ def quarantine_records(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def cluster_outcomes_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cluster outcomes after removing repeated deliveries and double writes."""
-    return stats.cluster_outcomes(cleaning.dedupe_records(purchase_records(spark, base_dir)))
+    purchases = cleaning.dedupe_records(purchase_records(spark, base_dir), ["customer_id", "amount", "category"])
+    return stats.cluster_outcomes(purchases)
 
 
 # Reference SQL (DuckDB dialect) for the analyses above, over views named after the tables.

@@ -48,3 +48,10 @@ def test_deduplication_sorts_rows_once(spark, data_root):
 def test_cube_deals_out_customers_once(spark, data_root):
     plan = _plan(customers.spend_cube(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Exchange hashpartitioning\([^\n]*customer_id", plan)) == 1
+
+
+def test_outcomes_deduplicate_only_the_fields_they_need(spark, data_root, monkeypatch):
+    monkeypatch.setattr(profile.stats, "cluster_outcomes", lambda rows: rows)
+    rows = profile.cluster_outcomes_deduped(spark, f"{data_root}/sf0.001")
+    assert {"customer_id", "amount", "category"} <= set(rows.columns)
+    assert "income" not in _plan(rows)
