@@ -1,7 +1,8 @@
 """Two kinds of nodes and the links between them: how dense they are, and what lies close to what.
 
 Both analyses repeat a step over the links until its result is final. Every step writes its small result to the
-shared folder, so a lost executor costs one step, and the plan does not grow.
+shared folder, so a lost executor costs one step, and the plan does not grow. The links are written once for each
+kind, dealt by its nodes, so that a step shuffles only what it finds.
 """
 
 from __future__ import annotations
@@ -36,12 +37,13 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     scratch = Scratch(links.sparkSession, "cores")
-    links = scratch.write(links)
-    right = scratch.write(links.groupBy(b).agg(F.count("*").alias("core")))
+    by_a = scratch.write_dealt(links, a)
+    by_b = scratch.write_dealt(by_a, b)
+    right = scratch.write(by_b.groupBy(b).agg(F.count("*").alias("core")))
     total = None
     while True:
-        left = scratch.write(_densest(links, a, right))
-        right = scratch.write(_densest(links, b, left))
+        left = scratch.write(_densest(by_b, a, right))
+        right = scratch.write(_densest(by_a, b, left))
         both = left.select(F.lit(a).alias("kind"), F.col(a).alias("node"), "core").unionByName(
             right.select(F.lit(b).alias("kind"), F.col(b).alias("node"), "core"))
         before, total = total, both.agg(F.sum("core")).first()[0]
@@ -62,9 +64,10 @@ def closeness(links: DataFrame, start: int | None = None, stop: float = STOP, to
     """
     place, between = links.columns
     scratch = Scratch(links.sparkSession, "closeness")
-    links = scratch.write(links)
-    degrees = scratch.write(links.groupBy(place).agg(F.count("*").alias("degree")))
-    over = scratch.write(links.groupBy(between).agg(F.count("*").alias("_width")))
+    by_place = scratch.write_dealt(links, place)
+    by_between = scratch.write_dealt(by_place, between)
+    degrees = scratch.write(by_place.groupBy(place).agg(F.count("*").alias("degree")))
+    over = scratch.write(by_between.groupBy(between).agg(F.count("*").alias("_width")))
     if start is None:
         first = degrees.orderBy(F.desc("degree"), place).first()
         start = first[0] if first else None
@@ -77,8 +80,8 @@ def closeness(links: DataFrame, start: int | None = None, stop: float = STOP, to
         if n == 0 or (n == reached and share * (high / low - 1) <= tolerance):
             return scratch.finish(walk.select(place, (F.col("score") + tail).alias("score")))
         reached = n
-        middle = links.join(walk, place).groupBy(between).agg(F.sum(F.col("now") / F.col("degree")).alias("_now")).join(over, between)
-        after = links.join(middle, between).groupBy(place).agg(F.sum(F.col("_now") / F.col("_width")).alias("now"))
+        middle = by_place.join(walk, place).groupBy(between).agg(F.sum(F.col("now") / F.col("degree")).alias("_now")).join(over, between)
+        after = by_between.join(middle, between).groupBy(place).agg(F.sum(F.col("_now") / F.col("_width")).alias("now"))
         walk = scratch.write(after.join(degrees, place).join(walk.select(place, "score"), place, "left").select(
             place, "degree", "now", (F.coalesce("score", F.lit(0.0)) + F.col("now") * left * stop).alias("score")))
         left *= 1 - stop

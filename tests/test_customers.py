@@ -19,6 +19,7 @@ from shopgraph.operators import spend
 from shopgraph.operators.spelling import replace_spellings, spelling_key, unified_spellings
 from shopgraph.plans import customers
 from shopgraph.plans.exports import export_date
+from shopgraph.session import Scratch
 from shopgraph.sources.tables import PURCHASE_RECORDS_SCHEMA, purchase_records
 from shopgraph.streaming.deliveries import first_deliveries_table, run_first_deliveries
 
@@ -148,3 +149,14 @@ def test_groups_are_compared_within_and_across_stretches(spark, monkeypatch):
         wins = sum((p > q) + (p == q) / 2 for p in first for q in second)
         expected[kind, a, b] = (len(first), len(second), pytest.approx(wins / len(first) / len(second)))
     assert {tuple(r)[:3]: tuple(r)[3:] for r in spend.compare_groups(df, "kind", "who", "amount").collect()} == expected
+
+
+def test_dealt_links_are_not_shuffled_again(spark):
+    links = spark.createDataFrame([(c, p) for c in range(20) for p in range(c)], "customer long, part long")
+    scratch = Scratch(spark, "links")
+    dealt = scratch.write_dealt(links, "part")
+    widths = dealt.groupBy("part").count()
+    assert "Exchange" not in widths._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in widths.collect()} == {(p, 19 - p) for p in range(19)}
+    scratch.clear()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("dealt_")]
