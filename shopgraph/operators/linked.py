@@ -21,9 +21,10 @@ TOLERANCE = 5e-4
 def _densest(links: DataFrame, node: str, other: DataFrame) -> DataFrame:
     """For each node the largest k for which k linked nodes have a core of at least k.
 
-    Linked nodes are counted by their core, so a busy node costs one row per distinct core.
+    Linked nodes are counted by their core, so a busy node costs one row per distinct core. Their cores are few
+    beside the links, so each task looks them up in a hash table and leaves its links unsorted.
     """
-    counts = links.join(other.withColumnRenamed("core", "_core"), [c for c in links.columns if c != node]).groupBy(node, "_core").agg(F.count("*").alias("_n"))
+    counts = links.join(other.withColumnRenamed("core", "_core").hint("shuffle_hash"), [c for c in links.columns if c != node]).groupBy(node, "_core").agg(F.count("*").alias("_n"))
     at_least = F.sum("_n").over(Window.partitionBy(node).orderBy(F.desc("_core")).rowsBetween(Window.unboundedPreceding, 0))
     return counts.select(node, F.least("_core", at_least).alias("core")).groupBy(node).agg(F.max("core").alias("core"))
 

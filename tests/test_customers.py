@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopgraph.functions import parse_amount
 from shopgraph.operators.change_points import best_runs
 from shopgraph.operators.history import last_known
-from shopgraph.operators.linked import closeness, core_numbers
+from shopgraph.operators.linked import _densest, closeness, core_numbers
 from shopgraph.operators import spend
 from shopgraph.operators.spelling import replace_spellings, spelling_key, unified_spellings
 from shopgraph.plans import customers
@@ -160,3 +160,13 @@ def test_dealt_links_are_not_shuffled_again(spark):
     assert {tuple(r) for r in widths.collect()} == {(p, 19 - p) for p in range(19)}
     scratch.clear()
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("dealt_")]
+
+
+def test_cores_are_looked_up_without_sorting_links(spark):
+    links = spark.createDataFrame([(c, p) for c in range(20) for p in range(c)], "customer long, part long")
+    scratch = Scratch(spark, "links")
+    dealt = scratch.write_dealt(links, "part")
+    step = _densest(dealt, "customer", scratch.write(dealt.groupBy("part").agg(F.count("*").alias("core"))))
+    assert "ShuffledHashJoin" in step._jdf.queryExecution().executedPlan().toString()
+    assert step.count() == 19
+    scratch.clear()
